@@ -9,7 +9,7 @@ from fuzzframe.operators import mamdani, metrics
 from fuzzframe.operators.sampling import balanced_sample
 from fuzzframe.operators.manifest import class_manifest
 from fuzzframe.operators.cleaning import drop_null_rows, fit_medians, impute
-from fuzzframe.plans.workspace import Workspace
+from fuzzframe.plans.workspace import ENTITY_CTE, LATEST_CTE, Workspace, prepared_cte
 from fuzzframe.schema import LABEL, REQUIRED_OUTCOMES
 
 ENTITY_SET = "entity"
@@ -144,3 +144,146 @@ def balanced_sample_rule_experiment(spark: SparkSession, base_dir: str, k: int =
     prepared = impute(kept, fit_medians(kept, _inputs(terms)))
     scored = mamdani.score_table(prepared, terms, bases)
     return _compare(scored, ["file_path", LABEL], bases)
+
+
+# Reference SQL (DuckDB dialect) stating what each job returns.  It evaluates
+# the rules in long form (degree rows joined to clause rows), independently of
+# the compiled Column expressions used by the jobs.
+
+def _scored_sql(term_set: str, source: str, key: str, inputs: list[str]) -> str:
+    unpivot = " UNION ALL ".join(f"SELECT {key}, '{c}' AS variable, {c} AS x FROM prepared" for c in inputs)
+    return (
+        f"{prepared_cte(source, 'prepared', inputs)}, "
+        f"vals AS ({unpivot}), "
+        f"terms AS (SELECT DISTINCT * FROM fuzzy_terms WHERE term_set = '{term_set}'), "
+        "deg AS (SELECT v.*, t.term, CASE WHEN v.x IS NULL THEN NULL "
+        "WHEN least(greatest(v.x, t.universe_lo), t.universe_hi) = t.b THEN 1.0 "
+        "WHEN least(greatest(v.x, t.universe_lo), t.universe_hi) > t.a AND "
+        "least(greatest(v.x, t.universe_lo), t.universe_hi) < t.b "
+        "THEN (least(greatest(v.x, t.universe_lo), t.universe_hi) - t.a) / (t.b - t.a) "
+        "WHEN least(greatest(v.x, t.universe_lo), t.universe_hi) > t.b AND "
+        "least(greatest(v.x, t.universe_lo), t.universe_hi) < t.c "
+        "THEN (t.c - least(greatest(v.x, t.universe_lo), t.universe_hi)) / (t.c - t.b) ELSE 0.0 END AS degree "
+        "FROM vals v JOIN terms t ON v.variable = t.variable), "
+        f"clauses AS (SELECT DISTINCT rule_base, rule_no, clause_no, output, connective, variable, term "
+        f"FROM fuzzy_rules WHERE term_set = '{term_set}'), "
+        f"rs AS (SELECT d.{key}, c.rule_base, c.rule_no, any_value(c.output) AS output, "
+        "CASE WHEN count(d.degree) < count(*) THEN NULL WHEN any_value(c.connective) = 'and' THEN min(d.degree) "
+        "ELSE max(d.degree) END AS strength FROM deg d JOIN clauses c ON d.variable = c.variable "
+        "AND d.term = c.term GROUP BY ALL), "
+        f"cons AS (SELECT {key}, rule_base, coalesce(max(strength) FILTER (WHERE output = 'yes'), 0.0) AS y, "
+        "coalesce(max(strength) FILTER (WHERE output = 'no'), 0.0) AS n FROM rs GROUP BY ALL), "
+        "knots AS (SELECT *, least(1 - n, y) AS k1, greatest(1 - n, y) AS k2 FROM cons), "
+        "mv AS (SELECT *, greatest(least(n, 1.0), least(y, 0.0)) AS m0, greatest(least(n, 1 - k1), least(y, k1)) AS m1, "
+        "greatest(least(n, 1 - k2), least(y, k2)) AS m2, greatest(least(n, 0.0), least(y, 1.0)) AS m3 FROM knots), "
+        "parts AS (SELECT *, "
+        "k1 * (m0 + m1) / 2 + (k2 - k1) * (m1 + m2) / 2 + (1 - k2) * (m2 + m3) / 2 AS area, "
+        "k1 * (0 * (2 * m0 + m1) + k1 * (m0 + 2 * m1)) / 6 "
+        "+ (k2 - k1) * (k1 * (2 * m1 + m2) + k2 * (m1 + 2 * m2)) / 6 "
+        "+ (1 - k2) * (k2 * (2 * m2 + m3) + 1 * (m2 + 2 * m3)) / 6 AS moment FROM mv), "
+        f"scored AS (SELECT p.{key}, p.rule_base, p.y AS yes_strength, p.n AS no_strength, "
+        "round(CASE WHEN p.n <= 0 AND p.y <= 0 THEN 0.0 ELSE p.moment / p.area END, 9) AS score, "
+        "(p.n > 0 OR p.y > 0) AS fired FROM parts p)")
+
+
+_ENTITY_INPUTS = ["bicarbonate", "bp_systolic", "heart_rate", "po2", "resp"]
+_OBS_INPUTS = ["bicarbonate", "bp_systolic", "heart_rate", "resp"]
+_ENTITY_SCORED = f"WITH {ENTITY_CTE}, " + _scored_sql("entity", "outcome_entities", "file_path", _ENTITY_INPUTS)
+_OBS_SCORED = (f"WITH {LATEST_CTE}, obs_rows AS (SELECT * FROM latest WHERE sirs IS NOT NULL AND qsofa IS NOT NULL "
+               f"AND {LABEL} IS NOT NULL), " + _scored_sql("obs", "obs_rows", "obs_id", _OBS_INPUTS))
+
+TRIANGULAR_DEGREES_SQL = _ENTITY_SCORED + " SELECT file_path, variable, term, degree FROM deg"
+
+RULE_STRENGTHS_SQL = _ENTITY_SCORED + " SELECT file_path, rule_base, rule_no, output, strength FROM rs"
+
+CONSEQUENT_STRENGTHS_SQL = (_ENTITY_SCORED + " SELECT file_path, rule_base, yes_strength, no_strength FROM scored")
+
+_FLAG = (", flag AS (SELECT s.file_path, CAST(e.{label} AS INTEGER) AS {label}, s.yes_strength, s.no_strength, "
+         "s.score, CAST(s.score >= 0.5 AS INTEGER) AS predicted, s.fired FROM scored s JOIN prepared e "
+         "ON s.file_path = e.file_path WHERE s.rule_base = 'entity_2')").format(label=LABEL)
+
+MAMDANI_ENTITY_SCORES_SQL = _ENTITY_SCORED + _FLAG + " SELECT * FROM flag"
+
+MAMDANI_OBSERVATION_SCORES_SQL = (
+    _OBS_SCORED + f" SELECT s.obs_id, CAST(o.{LABEL} AS INTEGER) AS {LABEL}, s.yes_strength, s.no_strength, s.score, "
+    "CAST(s.score >= 0.5 AS INTEGER) AS predicted, s.fired FROM scored s JOIN prepared o ON s.obs_id = o.obs_id "
+    "WHERE s.rule_base = 'obs_1'")
+
+_CONF = (f"conf AS (SELECT CAST(count(*) FILTER (WHERE {LABEL} = 0 AND predicted = 0) AS BIGINT) AS tn, "
+         f"CAST(count(*) FILTER (WHERE {LABEL} = 0 AND predicted = 1) AS BIGINT) AS fp, "
+         f"CAST(count(*) FILTER (WHERE {LABEL} = 1 AND predicted = 0) AS BIGINT) AS fn, "
+         f"CAST(count(*) FILTER (WHERE {LABEL} = 1 AND predicted = 1) AS BIGINT) AS tp FROM flag)")
+
+CONFUSION_MATRIX_SQL = _ENTITY_SCORED + _FLAG + f", {_CONF} SELECT * FROM conf"
+
+
+def _rate(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN 0.0 ELSE ({num}) / ({den}) END"
+
+
+BINARY_METRICS_SQL = (
+    _ENTITY_SCORED + _FLAG + f", {_CONF} SELECT "
+    + ", ".join([
+        f"{_rate('tp', 'tp + fn')} AS tpr", f"{_rate('fp', 'fp + tn')} AS fpr", f"{_rate('tn', 'tn + fp')} AS tnr",
+        f"{_rate('fn', 'fn + tp')} AS fnr", f"{_rate('tp + tn', 'tp + tn + fp + fn')} AS accuracy",
+        f"{_rate('tp', 'tp + fp')} AS precision", f"{_rate('2 * tp', '2 * tp + fp + fn')} AS f1"])
+    + " FROM conf")
+
+_ROC = (f", pts AS (SELECT score, count(*) FILTER (WHERE {LABEL} = 1) AS pos, "
+        f"count(*) FILTER (WHERE {LABEL} = 0) AS neg FROM flag GROUP BY score), "
+        "tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM pts), "
+        "cum AS (SELECT score, pos, neg, sum(pos) OVER (ORDER BY score DESC) AS cp, "
+        "sum(neg) OVER (ORDER BY score DESC) AS cn, row_number() OVER (ORDER BY score DESC) AS rn FROM pts)")
+
+ROC_CURVE_SQL = (
+    _ENTITY_SCORED + _FLAG + _ROC
+    + " SELECT 0 AS point_no, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr "
+    "UNION ALL SELECT CAST(rn AS INTEGER), score, CASE WHEN N = 0 THEN 0.0 ELSE cn / N END, "
+    "CASE WHEN P = 0 THEN 0.0 ELSE cp / P END FROM cum, tot")
+
+ROC_AUC_SQL = (
+    _ENTITY_SCORED + _FLAG + _ROC
+    + " SELECT CASE WHEN max(P) = 0 OR max(N) = 0 THEN NULL ELSE "
+    "sum(neg * (cp - pos + pos / 2.0)) / (max(P) * max(N)) END AS auc FROM cum, tot")
+
+CLASSIFICATION_REPORT_SQL = (
+    _ENTITY_SCORED + _FLAG + f", {_CONF}, "
+    f"c AS (SELECT {_rate('tn', 'tn + fn')} AS p0, {_rate('tn', 'tn + fp')} AS r0, "
+    f"{_rate('2 * tn', '2 * tn + fn + fp')} AS f0, tn + fp AS s0, {_rate('tp', 'tp + fp')} AS p1, "
+    f"{_rate('tp', 'tp + fn')} AS r1, {_rate('2 * tp', '2 * tp + fp + fn')} AS f1, tp + fn AS s1, "
+    f"{_rate('tp + tn', 'tp + tn + fp + fn')} AS acc FROM conf) "
+    "SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM c "
+    "UNION ALL SELECT '1', p1, r1, f1, s1 FROM c "
+    "UNION ALL SELECT 'accuracy', acc, acc, acc, s0 + s1 FROM c "
+    "UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, s0 + s1 FROM c "
+    "UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1), "
+    "(f0 * s0 + f1 * s1) / (s0 + s1), s0 + s1 FROM c")
+
+
+def _comparison_sql(scored_sql: str, key: str) -> str:
+    return (
+        scored_sql
+        + f", lab AS (SELECT s.*, CAST(p.{LABEL} AS INTEGER) AS {LABEL}, CAST(s.score >= 0.5 AS INTEGER) AS predicted "
+        f"FROM scored s JOIN prepared p ON s.{key} = p.{key}), "
+        f"conf AS (SELECT rule_base, count(*) AS n_rows, count(*) FILTER (WHERE {LABEL} = 0 AND predicted = 0) AS tn, "
+        f"count(*) FILTER (WHERE {LABEL} = 0 AND predicted = 1) AS fp, "
+        f"count(*) FILTER (WHERE {LABEL} = 1 AND predicted = 0) AS fn, "
+        f"count(*) FILTER (WHERE {LABEL} = 1 AND predicted = 1) AS tp, "
+        "count(*) FILTER (WHERE NOT fired) AS nf FROM lab GROUP BY 1), "
+        f"pts AS (SELECT rule_base, score, count(*) FILTER (WHERE {LABEL} = 1) AS pos, "
+        f"count(*) FILTER (WHERE {LABEL} = 0) AS neg FROM lab GROUP BY 1, 2), "
+        "cum AS (SELECT *, sum(pos) OVER (PARTITION BY rule_base ORDER BY score DESC) AS cp FROM pts), "
+        "auc AS (SELECT rule_base, CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL ELSE "
+        "sum(neg * (cp - pos + pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM cum GROUP BY 1) "
+        "SELECT c.rule_base, CAST(n_rows AS BIGINT) AS n_rows, CAST(tn AS BIGINT) AS tn, CAST(fp AS BIGINT) AS fp, "
+        "CAST(fn AS BIGINT) AS fn, CAST(tp AS BIGINT) AS tp, "
+        + ", ".join([
+            f"{_rate('tp', 'tp + fn')} AS tpr", f"{_rate('fp', 'fp + tn')} AS fpr",
+            f"{_rate('tn', 'tn + fp')} AS tnr", f"{_rate('fn', 'fn + tp')} AS fnr",
+            f"{_rate('tp + tn', 'tp + tn + fp + fn')} AS accuracy", f"{_rate('tp', 'tp + fp')} AS precision",
+            f"{_rate('2 * tp', '2 * tp + fp + fn')} AS f1"])
+        + ", a.auc, CAST(nf AS BIGINT) AS no_rule_fired FROM conf c JOIN auc a ON c.rule_base = a.rule_base")
+
+
+ENTITY_RULE_BASE_COMPARISON_SQL = _comparison_sql(_ENTITY_SCORED, "file_path")
+OBSERVATION_RULE_BASE_COMPARISON_SQL = _comparison_sql(_OBS_SCORED, "obs_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fuzzframe.plans import ingest, profiles, rules
+from fuzzframe.plans import ingest, profiles, rules, selection
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -33,3 +33,29 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, medium_dir, job, sql, keys):
     assert_same_rows(job(spark, medium_dir), duck_query(medium_dir, sql), keys)
+
+
+MORE = [
+    (selection.cleaned_entity_export, selection.CLEANED_ENTITY_EXPORT_SQL, ["file_path", "measure"]),
+    (selection.target_correlation_rank, selection.TARGET_CORRELATION_RANK_SQL, ["measure"]),
+    (selection.selected_feature_export, selection.SELECTED_FEATURE_EXPORT_SQL, ["file_path", "measure"]),
+    (selection.minmax_scaled_features, selection.MINMAX_SCALED_FEATURES_SQL, ["file_path", "measure"]),
+    (selection.observation_feature_selection, selection.OBSERVATION_FEATURE_SELECTION_SQL, ["measure"]),
+    (rules.triangular_degrees, rules.TRIANGULAR_DEGREES_SQL, ["file_path", "variable", "term"]),
+    (rules.rule_strengths, rules.RULE_STRENGTHS_SQL, ["file_path", "rule_base", "rule_no"]),
+    (rules.consequent_strengths, rules.CONSEQUENT_STRENGTHS_SQL, ["file_path", "rule_base"]),
+    (rules.mamdani_entity_scores, rules.MAMDANI_ENTITY_SCORES_SQL, ["file_path"]),
+    (rules.mamdani_observation_scores, rules.MAMDANI_OBSERVATION_SCORES_SQL, ["obs_id"]),
+    (rules.confusion_matrix, rules.CONFUSION_MATRIX_SQL, ["tn"]),
+    (rules.binary_metrics, rules.BINARY_METRICS_SQL, ["tpr"]),
+    (rules.roc_curve, rules.ROC_CURVE_SQL, ["point_no"]),
+    (rules.roc_auc, rules.ROC_AUC_SQL, ["auc"]),
+    (rules.classification_report, rules.CLASSIFICATION_REPORT_SQL, ["label"]),
+    (rules.entity_rule_base_comparison, rules.ENTITY_RULE_BASE_COMPARISON_SQL, ["rule_base"]),
+    (rules.observation_rule_base_comparison, rules.OBSERVATION_RULE_BASE_COMPARISON_SQL, ["rule_base"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_reference_sql(spark, medium_dir, job, sql, keys):
+    assert_same_rows(job(spark, medium_dir), duck_query(medium_dir, sql), keys)
