@@ -45,26 +45,33 @@ def gaussian(x: Column, mean, sigma) -> Column:
     return F.exp(-F.pow(x - m, 2) / (F.lit(2.0) * s * s))
 
 
-def grid_triangle(x: Column, lo: float, step: float, k: int, a: float, b: float, c: float) -> Column:
+def grid_points(x: Column, lo: float, step: float, k: int) -> tuple[Column, Column]:
+    """The two grid points ``lo + i * step`` around ``x`` on a grid of ``k`` points.
+
+    Meant to be projected into named columns before ``grid_triangle``, so that
+    several triangles share them instead of repeating the arithmetic.
+    """
+    pos = (x - F.lit(lo)) / F.lit(step)
+    i0 = F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(max(k - 2, 0)))
+    return F.lit(lo) + i0 * F.lit(step), F.lit(lo) + (i0 + 1) * F.lit(step)
+
+
+def grid_triangle(x: Column, g0: Column, g1: Column, lo: float, step: float, k: int,
+                  a: float, b: float, c: float) -> Column:
     """Triangle sampled on the grid ``lo + i * step`` (i < k), then linear between grid points.
 
-    Values outside ``[lo, lo + (k - 1) step]`` get 0.  The grid itself is never
-    materialised: the two neighbouring grid points of ``x`` are computed from
-    its position, and the triangle is evaluated at both.
+    ``g0`` and ``g1`` are the neighbouring grid points of ``x`` (see
+    ``grid_points``).  Values outside ``[lo, lo + (k - 1) step]`` get 0.  The
+    grid itself is never materialised.
     """
     top = lo + (k - 1) * step
-    pos = (x - F.lit(lo)) / F.lit(step)
-    i0 = F.least(F.floor(pos), F.lit(max(k - 2, 0)))
-    g0 = F.lit(lo) + i0 * F.lit(step)
-    g1 = F.lit(lo) + (i0 + 1) * F.lit(step)
-    d0 = _triangle_plain(g0, a, b, c)
-    d1 = _triangle_plain(g1, a, b, c)
-    t = (x - g0) / F.lit(step)
     inside = (x >= F.lit(lo)) & (x <= F.lit(top))
     if k < 2:
         value = _triangle_plain(x, a, b, c)
     else:
-        value = d0 + (d1 - d0) * t
+        d0 = _triangle_plain(g0, a, b, c)
+        d1 = _triangle_plain(g1, a, b, c)
+        value = d0 + (d1 - d0) * ((x - g0) / F.lit(step))
     return (F.when(x.isNull(), null_double())
             .when(inside, value)
             .otherwise(F.lit(0.0)))

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuzzframe.session import materialize
+
 BUCKETS = 1024
 
 
@@ -39,7 +41,9 @@ def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Seq
     Rows must be distinct in ``(groups, order_col, tiebreak)`` for the order to be total.
     """
     groups = list(groups)
-    b = ordered_buckets(df, order_col, buckets)
+    # Two passes read the input (the split sketch, then the ranking), so it is
+    # written once; this also keeps the plans of both passes small.
+    b = ordered_buckets(materialize(df, "ordered_input"), order_col, buckets)
     totals = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"),
                                                *[F.sum(s).alias(f"_bt_{s}") for s in sums])
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()

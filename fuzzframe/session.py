@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "fuzzframe",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -34,13 +35,23 @@ def build_session(master: str = "local[*]", app: str = "fuzzframe",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local-mode session (one machine,
+    where every task sees the same disk) without it gets a fresh scratch
+    folder, recorded in the session so later jobs reuse it.
+    """
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_KEY, value)
     return value.rstrip("/")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fuzzframe.plans import ingest, profiles, rules, selection
+from fuzzframe.plans import features, ingest, profiles, rules, selection, sugeno
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -59,3 +59,20 @@ MORE = [
 @pytest.mark.parametrize("job,sql,keys", MORE, ids=[c[0].__name__ for c in MORE])
 def test_more_jobs_match_reference_sql(spark, medium_dir, job, sql, keys):
     assert_same_rows(job(spark, medium_dir), duck_query(medium_dir, sql), keys)
+
+
+FEATURES = [
+    (features.fit_range_partitions, features.FIT_RANGE_PARTITIONS_SQL, ["variable", "term"]),
+    (features.fuzzy_feature_expand, features.FUZZY_FEATURE_EXPAND_SQL, ["file_path", "variable"]),
+    (features.rule_signal_feature, features.RULE_SIGNAL_FEATURE_SQL, ["file_path"]),
+    (sugeno.fit_gaussian_partitions, sugeno.FIT_GAUSSIAN_PARTITIONS_SQL, ["variable", "term"]),
+    (sugeno.gaussian_degrees, sugeno.GAUSSIAN_DEGREES_SQL, ["file_path", "variable", "term"]),
+    (sugeno.product_activations, sugeno.PRODUCT_ACTIVATIONS_SQL, ["file_path", "rule_no"]),
+    (sugeno.sugeno_fixed_weight_scores, sugeno.SUGENO_FIXED_WEIGHT_SCORES_SQL, ["file_path"]),
+    (sugeno.rounded_metrics, sugeno.ROUNDED_METRICS_SQL, ["tn"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", FEATURES, ids=[c[0].__name__ for c in FEATURES])
+def test_feature_jobs_match_reference_sql(spark, medium_dir, job, sql, keys):
+    assert_same_rows(job(spark, medium_dir), duck_query(medium_dir, sql), keys)
