@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fuzzframe.plans import features, ingest, profiles, rules, selection, sugeno
+from fuzzframe.plans import features, inbox, ingest, profiles, rules, selection, sugeno
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -70,6 +70,8 @@ FEATURES = [
     (sugeno.product_activations, sugeno.PRODUCT_ACTIVATIONS_SQL, ["file_path", "rule_no"]),
     (sugeno.sugeno_fixed_weight_scores, sugeno.SUGENO_FIXED_WEIGHT_SCORES_SQL, ["file_path"]),
     (sugeno.rounded_metrics, sugeno.ROUNDED_METRICS_SQL, ["tn"]),
+    (inbox.csv_inbox_ingest, inbox.CSV_INBOX_INGEST_SQL, ["file_path", "line_no"]),
+    (inbox.csv_quarantine_report, inbox.CSV_QUARANTINE_REPORT_SQL, ["file_path", "line_no"]),
 ]
 
 
