@@ -2,20 +2,24 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not scale to a column of a billion values.
-Here an exact quantile is found by bracketing:
-
-1. one aggregation gives the count of every column and an approximate bracket
-   (``percentile_approx``, rank error at most ``n / accuracy``) around each
-   wanted rank;
-2. one aggregation counts, per wanted rank, the values below the bracket and
-   inside it;
-3. when a bracket holds at most ``max_fetch`` values they are fetched and the
-   rank is read off; a bracket whose values are all equal needs no fetch;
-   otherwise the bracket is narrowed with a conditional ``percentile_approx``
-   and step 2 repeats.
-
-Only bounded brackets reach the driver.  The number of passes grows with
-``log(n) / log(accuracy)``: three for any realistic table.
+Here an exact quantile is found by bracketing, with all columns handled
+together in long form ``(measure, value)`` so each pass is one grouped
+aggregate rather than a very wide one:
+
+1. one ``groupBy(measure)`` gives each column's count and an approximate
+   bracket (``percentile_approx``, rank error at most ``n / accuracy``) around
+   every wanted rank;
+2. the wanted ranks form a small table (columns x probabilities x 2 rows),
+   broadcast to the values; one ``groupBy(target)`` counts, per rank, the
+   values below its bracket and inside it;
+3. a bracket holding at most ``max_fetch`` values is fetched and the rank read
+   off; a bracket whose values are all equal needs no fetch; a larger bracket
+   is cut into ``buckets`` equal-width buckets, counted per bucket, and
+   narrowed to the bucket that holds the rank, and step 2 repeats.
+
+Only bounded brackets and bucket counts reach the driver.  Each narrowing
+divides a bracket by about ``buckets``, so realistic tables need at most
+two or three passes.
 """
 
 from __future__ import annotations
@@ -28,95 +32,109 @@ from pyspark.sql import functions as F
 
 ACCURACY = 10_000
 MAX_FETCH = 20_000
+BUCKETS = 1024
+MAX_PASSES = 30
 
+TARGET_SCHEMA = "tid int, measure string, lo double, hi double"
 
-def _bracket_fracs(k: int, n: int, accuracy: int) -> tuple[float, float]:
-    slack = 3.0 * n / accuracy + 2
-    lo = max(0.0, (k - slack) / max(n - 1, 1))
-    hi = min(1.0, (k + slack) / max(n - 1, 1))
-    return lo, hi
 
+def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(measure, value)`` for every non-null value of the columns."""
+    cells = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                      for c in columns])
+    return df.select(F.inline(cells)).where(F.col("value").isNotNull())
 
-def _resolve(df: DataFrame, targets: list[list], accuracy: int, max_fetch: int) -> dict[tuple[str, int], float]:
-    """Rounds 2 and 3: check brackets ``[c, k, lo, hi]``, fetch small ones, narrow large ones."""
+
+def _resolve(values: DataFrame, targets: list[list], max_fetch: int,
+             buckets: int) -> dict[tuple[str, int], float]:
+    """Steps 2 and 3 for targets ``[measure, k, lo, hi]``: count, fetch small brackets, narrow large ones."""
+    spark = values.sparkSession
     result: dict[tuple[str, int], float] = {}
     pending = targets
-    rounds = 0
+    passes = 0
     while pending:
-        rounds += 1
-        if rounds > 10:
+        passes += 1
+        if passes > MAX_PASSES:
             raise RuntimeError("order statistics did not converge")
-        stats = df.agg(*[
-            e for i, (c, k, lo, hi) in enumerate(pending) for e in (
-                F.count_if(F.col(c) < F.lit(lo)).alias(f"b{i}"),
-                F.count_if(F.col(c).between(F.lit(lo), F.lit(hi))).alias(f"m{i}"),
-                F.min(F.when(F.col(c).between(F.lit(lo), F.lit(hi)), F.col(c))).alias(f"lo{i}"),
-                F.max(F.when(F.col(c).between(F.lit(lo), F.lit(hi)), F.col(c))).alias(f"hi{i}"),
-            )]).first()
+        table = spark.createDataFrame([(i, c, float(lo), float(hi)) for i, (c, k, lo, hi) in enumerate(pending)],
+                                      TARGET_SCHEMA)
+        joined = values.join(F.broadcast(table), "measure")
+        inside = F.col("value").between(F.col("lo"), F.col("hi"))
+        stats = {r["tid"]: r for r in joined.groupBy("tid").agg(
+            F.count_if(F.col("value") < F.col("lo")).alias("below"),
+            F.count_if(inside).alias("inside"),
+            F.min(F.when(inside, F.col("value"))).alias("vlo"),
+            F.max(F.when(inside, F.col("value"))).alias("vhi")).collect()}
         fetch, narrow, nxt = [], [], []
         for i, (c, k, lo, hi) in enumerate(pending):
-            below, inside = stats[f"b{i}"], stats[f"m{i}"]
-            if not below <= k < below + inside:
-                # The approximate bracket missed the rank: retry over the whole range.
+            r = stats.get(i)
+            below, count = (r["below"], r["inside"]) if r is not None else (0, 0)
+            if not below <= k < below + count:
+                # The bracket missed the rank: retry over the whole range.
                 nxt.append([c, k, -math.inf, math.inf])
-            elif stats[f"lo{i}"] == stats[f"hi{i}"]:
-                result[(c, k)] = float(stats[f"lo{i}"])
-            elif inside <= max_fetch:
-                fetch.append((c, k, lo, hi, below))
+            elif r["vlo"] == r["vhi"]:
+                result[(c, k)] = float(r["vlo"])
+            elif count <= max_fetch:
+                fetch.append(i)
             else:
-                narrow.append((c, k, lo, hi, below, inside))
+                narrow.append(i)
         if fetch:
-            tagged = F.array(*[
-                F.when(F.col(c).between(F.lit(lo), F.lit(hi)),
-                       F.struct(F.lit(j).alias("t"), F.col(c).cast("double").alias("v")))
-                for j, (c, k, lo, hi, below) in enumerate(fetch)])
-            rows = (df.select(F.explode(F.filter(tagged, lambda s: s.isNotNull())).alias("s"))
-                    .select("s.t", "s.v").collect())
-            values: dict[int, list[float]] = {}
-            for r in rows:
-                values.setdefault(r["t"], []).append(r["v"])
-            for j, (c, k, lo, hi, below) in enumerate(fetch):
-                result[(c, k)] = sorted(values[j])[k - below]
+            got: dict[int, list[float]] = {}
+            for r in joined.where(inside & F.col("tid").isin(fetch)).select("tid", "value").collect():
+                got.setdefault(r["tid"], []).append(r["value"])
+            for i in fetch:
+                c, k = pending[i][0], pending[i][1]
+                result[(c, k)] = sorted(got[i])[k - stats[i]["below"]]
         if narrow:
-            exprs = []
-            for i, (c, k, lo, hi, below, inside) in enumerate(narrow):
-                lo_f, hi_f = _bracket_fracs(k - below, inside, accuracy)
-                in_b = F.when(F.col(c).between(F.lit(lo), F.lit(hi)), F.col(c))
-                exprs.append(F.percentile_approx(in_b, [lo_f, hi_f], accuracy).alias(f"a{i}"))
-            row = df.agg(*exprs).first()
-            for i, (c, k, lo, hi, below, inside) in enumerate(narrow):
-                nlo, nhi = row[f"a{i}"]
-                nxt.append([c, k, float(nlo), float(nhi)])
+            sub = spark.createDataFrame(
+                [(i, pending[i][0], float(stats[i]["vlo"]), float(stats[i]["vhi"])) for i in narrow], TARGET_SCHEMA)
+            within = values.join(F.broadcast(sub), "measure").where(F.col("value").between(F.col("lo"), F.col("hi")))
+            pos = F.floor((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(buckets))
+            counts: dict[int, dict[int, int]] = {}
+            for r in within.groupBy("tid", F.least(pos, F.lit(buckets - 1)).cast("int").alias("b")).count().collect():
+                counts.setdefault(r["tid"], {})[r["b"]] = r["count"]
+            for i in narrow:
+                c, k = pending[i][0], pending[i][1]
+                vlo, vhi = float(stats[i]["vlo"]), float(stats[i]["vhi"])
+                width = (vhi - vlo) / buckets
+                rank = k - stats[i]["below"]
+                seen, chosen = 0, buckets - 1
+                for b in sorted(counts[i]):
+                    seen += counts[i][b]
+                    if seen > rank:
+                        chosen = b
+                        break
+                # A sliver of slack on each side absorbs rounding at the bucket edges.
+                slack = width * 1e-6
+                nxt.append([c, k, max(vlo, vlo + chosen * width - slack), min(vhi, vlo + (chosen + 1) * width + slack)])
         pending = nxt
     return result
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    accuracy: int = ACCURACY, max_fetch: int = MAX_FETCH) -> dict[str, list[float | None]]:
+                    accuracy: int = ACCURACY, max_fetch: int = MAX_FETCH,
+                    buckets: int = BUCKETS) -> dict[str, list[float | None]]:
     """Quantiles by linear interpolation at position ``p (n - 1)`` of the sorted non-null values.
 
     Matches ``percentile`` / pandas ``quantile`` / DuckDB ``quantile_cont``.  A
-    column without values gives ``None`` for every probability.  Pass 1 takes
-    the counts and the approximate brackets together.
+    column without values gives ``None`` for every probability.
     """
     columns = list(columns)
     if not columns:
         return {}
+    values = long_values(df, columns)
     delta = 5.0 / accuracy
-    exprs = []
-    for i, c in enumerate(columns):
-        exprs.append(F.count(F.col(c)).alias(f"n{i}"))
-        fracs = [f for p in probs for f in (max(0.0, p - delta), min(1.0, p + delta))]
-        exprs.append(F.percentile_approx(F.col(c), fracs, accuracy).alias(f"a{i}"))
-    first = df.agg(*exprs).first()
-    plan: dict[str, list] = {}
+    fracs = [f for p in probs for f in (max(0.0, p - delta), min(1.0, p + delta))]
+    first = {r["measure"]: r for r in values.groupBy("measure").agg(
+        F.count("value").alias("n"), F.percentile_approx("value", fracs, accuracy).alias("a")).collect()}
+    plan: dict[str, list | None] = {}
     targets: dict[tuple[str, int], list] = {}
-    for i, c in enumerate(columns):
-        n = first[f"n{i}"]
-        if n == 0:
+    for c in columns:
+        r = first.get(c)
+        if r is None or r["n"] == 0:
             plan[c] = None
             continue
-        approx = first[f"a{i}"]
+        n, approx = r["n"], r["a"]
         entries = []
         for j, p in enumerate(probs):
             pos = p * (n - 1)
@@ -131,7 +149,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                 else:
                     targets[(c, k)] = [c, k, lo, hi]
         plan[c] = entries
-    stats = _resolve(df, list(targets.values()), accuracy, max_fetch)
+    stats = _resolve(values, list(targets.values()), max_fetch, buckets)
     out: dict[str, list[float | None]] = {}
     for c in columns:
         if plan[c] is None:
