@@ -24,7 +24,7 @@ INPUTS = SUGENO_ENTITY_INPUTS
 
 def selected_inputs(ws: Workspace) -> DataFrame:
     """Labelled repaired entities with the five inputs, min-max scaled over all entities."""
-    cleaned = ws.cleaned
+    cleaned = ws.model_table(INPUTS)
     scaled = minmax_scale(cleaned.select("file_path", LABEL, *INPUTS), minmax_bounds(cleaned, INPUTS))
     return scaled.where(F.col(LABEL).isNotNull())
 

@@ -29,6 +29,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._model_tables: dict[tuple[str, ...], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -78,6 +79,23 @@ class Workspace:
         """The repaired entity table in wide form."""
         return self.repair.transform(self.entities)
 
+    def model_table(self, inputs: Sequence[str]) -> DataFrame:
+        """The repaired table with the declared model inputs always present.
+
+        A model names its inputs, so an input that the policy would drop (null
+        share above 0.4) is kept and its nulls become its exact median, like
+        every other kept measure.  Otherwise this is ``cleaned``.
+        """
+        missing = [c for c in inputs if c in self.repair.dropped]
+        if not missing:
+            return self.cleaned
+        key = tuple(missing)
+        if key not in self._model_tables:
+            fills = {**self.repair.fills, **fit_medians(self.entities, missing)}
+            dropped = [c for c in self.repair.dropped if c not in missing]
+            self._model_tables[key] = impute(self.entities.drop(*dropped), fills)
+        return self._model_tables[key]
+
     def cleaned_labelled(self) -> DataFrame:
         return self.cleaned.where(F.col(LABEL).isNotNull())
 
@@ -122,13 +140,17 @@ def prepared_cte(source: str, name: str, inputs: list[str]) -> str:
             f"{name} AS (SELECT s.* REPLACE ({fills}) FROM {source} s, {name}_medians md)")
 
 
-def cleaned_cte() -> str:
-    """``cleaned_long``: repaired entity measures in long form (drop above 0.4 null, median fill)."""
+def cleaned_cte(keep: Sequence[str] = ()) -> str:
+    """``cleaned_long``: repaired entity measures in long form (drop above 0.4 null, median fill).
+
+    Measures in ``keep`` (declared model inputs) are filled and kept whatever their null share.
+    """
     shares = " UNION ALL ".join(
         f"SELECT '{c}' AS measure, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS share, "
         f"median({c}) AS med FROM entity_means" for c in MEASURES)
     values = " UNION ALL ".join(
         f"SELECT file_path, {LABEL}, '{c}' AS measure, {c} AS value FROM entity_means" for c in MEASURES)
+    kept = (" OR f.measure IN (" + ", ".join(f"'{c}'" for c in keep) + ")") if keep else ""
     return (f"measure_fit AS ({shares}), raw_long AS ({values}), "
             "cleaned_long AS (SELECT r.file_path, r.measure, coalesce(r.value, f.med) AS value, "
-            f"r.{LABEL} FROM raw_long r JOIN measure_fit f ON r.measure = f.measure WHERE f.share <= 0.4)")
+            f"r.{LABEL} FROM raw_long r JOIN measure_fit f ON r.measure = f.measure WHERE f.share <= 0.4{kept})")
