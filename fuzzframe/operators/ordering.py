@@ -34,16 +34,33 @@ def ordered_buckets(df: DataFrame, order_col: str, buckets: int = BUCKETS,
     return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop(tmp, "_bucket_d")
 
 
+def hash_buckets(hash_col: str, bits: int = 10) -> F.Column:
+    """Ordered buckets of a 64-bit hash from its top ``bits`` bits.
+
+    A seeded hash is uniform, so equal-width buckets hold about equal row
+    counts without a sketch.  Flipping the sign bit maps signed order to
+    unsigned order, so the buckets ascend with the hash.
+    """
+    flipped = F.col(hash_col).bitwiseXOR(F.lit(-(2 ** 63)))
+    return F.shiftrightunsigned(flipped, 64 - bits).cast("int")
+
+
 def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Sequence[str],
-                 descending: bool = True, tiebreak: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
+                 descending: bool = True, tiebreak: Sequence[str] = (), buckets: int = BUCKETS,
+                 bucket: F.Column | None = None) -> DataFrame:
     """Inclusive running sums of ``sums`` and a 0-based ``_index`` in ``order_col`` order per group.
 
     Rows must be distinct in ``(groups, order_col, tiebreak)`` for the order to be total.
+    ``bucket``, when given, is an integer column that ascends with ``order_col``
+    (for example ``hash_buckets``) and replaces the quantile sketch.
     """
     groups = list(groups)
-    # Two passes read the input (the split sketch, then the ranking), so it is
-    # written once; this also keeps the plans of both passes small.
-    b = ordered_buckets(materialize(df, "ordered_input"), order_col, buckets)
+    if bucket is not None:
+        b = df.withColumn("_bucket", bucket)
+    else:
+        # Two passes read the input (the split sketch, then the ranking), so it is
+        # written once; this also keeps the plans of both passes small.
+        b = ordered_buckets(materialize(df, "ordered_input"), order_col, buckets)
     totals = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"),
                                                *[F.sum(s).alias(f"_bt_{s}") for s in sums])
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()

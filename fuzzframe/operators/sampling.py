@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuzzframe.operators.ordering import running_sums
+from fuzzframe.operators.ordering import hash_buckets, running_sums
 
 LABEL_LIMIT = 10_000
 
@@ -28,7 +28,8 @@ def key_hash(seed: int, *keys: str | F.Column) -> F.Column:
 def hash_rank(df: DataFrame, key: str, seed: int, groups: Sequence[str] = (), extra_hash: Sequence = ()) -> DataFrame:
     """Add ``position``: 0-based rank by ``(hash, key)`` within each group."""
     hashed = df.withColumn("_h", key_hash(seed, *extra_hash, key))
-    ranked = running_sums(hashed, list(groups), "_h", [], descending=False, tiebreak=[key])
+    ranked = running_sums(hashed, list(groups), "_h", [], descending=False, tiebreak=[key],
+                          bucket=hash_buckets("_h"))
     return ranked.withColumnRenamed("_index", "position").drop("_h")
 
 
