@@ -36,24 +36,30 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], ordered: bool = Tr
                        diagonal: bool = True) -> DataFrame:
     """Pearson r of column pairs over rows where both are present, with that row count.
 
-    Each row is expanded to one ``(pair, x, y)`` entry per unordered pair and
-    reduced by pair with map-side partial aggregation, which keeps generated
-    code small however many columns there are.  ``ordered`` mirrors every pair;
+    Each row is expanded to one ``(i, j, x, y)`` entry per unordered pair of
+    present values and reduced by pair with map-side partial aggregation; the
+    expressions stay small however many columns there are.  ``ordered`` mirrors every pair;
     otherwise only ``measure_a < measure_b`` (by name) is returned.
     """
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:] if diagonal or a != b]
-    pairs = [(a, b) if a <= b else (b, a) for a, b in pairs]
-    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                        for a, b in pairs])
-    long = df.select(F.inline(entries))
-    moments = long.groupBy("a", "b").agg(
+    # Each row's values form one small array; two position explodes give the (i, x), (j, y) pairs
+    # with j >= i, and incomplete pairs (which add nothing) are dropped before the partial aggregation.
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    first = df.select(values.alias("v")).select("v", F.posexplode("v").alias("i", "x")) \
+        .where(F.col("x").isNotNull())
+    low = F.col("j") >= F.col("i") if diagonal else F.col("j") > F.col("i")
+    long = first.select("i", "x", F.posexplode("v").alias("j", "y")).where(low & F.col("y").isNotNull())
+    moments = long.groupBy("i", "j").agg(
         F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    r = pearson_from_moments(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"))
-    upper = moments.select(F.col("a").alias("measure_a"), F.col("b").alias("measure_b"),
-                           r.alias("r"), F.col("n").cast("bigint").alias("n"))
+    pairs = [(i, j, min(cols[i], cols[j]), max(cols[i], cols[j]))
+             for i in range(len(cols)) for j in range(i if diagonal else i + 1, len(cols))]
+    names = df.sparkSession.createDataFrame(pairs, "i int, j int, measure_a string, measure_b string")
+    # Every pair appears in ``names``: pairs without complete rows get n = 0 and a null r.
+    joined = F.broadcast(names).join(moments, ["i", "j"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0.0))
+    r = pearson_from_moments(n, F.col("sxx"), F.col("syy"), F.col("sxy"))
+    upper = joined.select("measure_a", "measure_b", r.alias("r"), n.cast("bigint").alias("n"))
     if not diagonal:
         upper = upper.where(F.col("measure_a") != F.col("measure_b"))
     if not ordered:
@@ -124,9 +130,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
 def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from min to max.
 
-    Bandwidth is Scott's rule ``s * n^(-1/5)``.  Each value contributes to every
-    grid point through a ``sequence`` generate, and the contributions are summed
-    by ``(measure, k)`` with map-side partial aggregation.  Columns with fewer
+    Bandwidth is Scott's rule ``s * n^(-1/5)``.  Distinct values are counted
+    first; each then contributes to every grid point through a ``sequence``
+    generate, weighted by its count, and the contributions are summed by
+    ``(measure, k)`` with map-side partial aggregation.  Columns with fewer
     than two values or zero spread give no rows.
     """
     spark = df.sparkSession
@@ -134,22 +141,22 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200) -> D
     live = [(c, b) for c, b in bounds.items() if b[0] and b[0] >= 2 and b[3] and b[3] > 0]
     if not live:
         return _empty(spark, "measure string, k int, x double, density double")
-    structs = []
-    for c, (n, lo, hi, s) in live:
+    params = []
+    for i, (c, (n, lo, hi, s)) in enumerate(live):
         h = float(s) * float(n) ** (-0.2)
-        x = F.col(c).cast("double")
-        structs.append(F.when(x.isNotNull(), F.struct(
-            F.lit(c).alias("measure"), x.alias("v"), F.lit(float(lo)).alias("lo"),
-            F.lit((float(hi) - float(lo)) / (points - 1)).alias("step"), F.lit(h).alias("h"),
-            F.lit(1.0 / (n * h * math.sqrt(2.0 * math.pi))).alias("norm"))))
-    vals = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("s")).select("s.*")
-    grid = vals.select("measure", "v", "lo", "step", "h", "norm",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
+        params.append((i, c, float(lo), (float(hi) - float(lo)) / (points - 1), h,
+                       1.0 / (n * h * math.sqrt(2.0 * math.pi))))
+    par = spark.createDataFrame(params, "i int, measure string, lo double, step double, h double, norm double")
+    # Equal values are counted once, so each distinct value meets the grid once.
+    values = F.array(*[F.col(c).cast("double") for c, _ in live])
+    distinct = (df.select(F.posexplode(values).alias("i", "v")).where(F.col("v").isNotNull())
+                .groupBy("i", "v").agg(F.count(F.lit(1)).alias("w")))
+    grid = (distinct.join(F.broadcast(par.drop("measure", "norm")), "i")
+            .select("i", "v", "w", "lo", "step", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")))
     xk = F.col("lo") + F.col("k") * F.col("step")
-    contrib = F.exp(-F.pow(xk - F.col("v"), 2) / (F.lit(2.0) * F.col("h") * F.col("h")))
-    return (grid.groupBy("measure", "k").agg(
-                F.first("lo").alias("lo"), F.first("step").alias("step"),
-                F.first("norm").alias("norm"), F.sum(contrib).alias("total"))
+    contrib = F.col("w") * F.exp(-F.pow(xk - F.col("v"), 2) / (F.lit(2.0) * F.col("h") * F.col("h")))
+    totals = grid.groupBy("i", "k").agg(F.sum(contrib).alias("total"))
+    return (totals.join(F.broadcast(par), "i")
             .select("measure", F.col("k").cast("int").alias("k"),
                     (F.col("lo") + F.col("k") * F.col("step")).alias("x"),
                     (F.col("total") * F.col("norm")).alias("density")))
