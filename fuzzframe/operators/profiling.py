@@ -64,9 +64,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], ordered: bool = Tr
         upper = upper.where(F.col("measure_a") != F.col("measure_b"))
     if not ordered:
         return upper
-    mirrored = upper.where(F.col("measure_a") != F.col("measure_b")).select(
-        F.col("measure_b").alias("measure_a"), F.col("measure_a").alias("measure_b"), "r", "n")
-    return upper.unionByName(mirrored)
+    # Both orientations come from the one aggregation; a diagonal pair is not mirrored.
+    a, b = F.col("measure_a"), F.col("measure_b")
+    mirror = F.when(a != b, F.struct(b.alias("measure_a"), a.alias("measure_b"), "r", "n"))
+    both = F.array(F.struct(a.alias("measure_a"), b.alias("measure_b"), "r", "n"), mirror)
+    return upper.select(F.inline(F.filter(both, lambda e: e.isNotNull())))
 
 
 def correlation_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
