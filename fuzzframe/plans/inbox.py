@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fuzzframe.plans.workspace import Workspace
-from fuzzframe.session import run_folder
+from fuzzframe.session import materialize, run_folder
 from fuzzframe.sources import csv_lines as inbox
 
 
 def ingest_inbox(ws: Workspace, target: str) -> tuple[str, str]:
-    """Parse the raw lines once; append good rows to ``<target>/observations`` and bad ones to ``<target>/quarantine``."""
-    parsed = inbox.parse_inbox(ws.table("csv_lines"), ws.table("patient_files"))
+    """Parse the raw lines once; append good rows to ``<target>/observations`` and bad ones to ``<target>/quarantine``.
+
+    The parsed lines are written once under the shared folder, so the header
+    join runs once for both outputs and a lost executor does not repeat it.
+    """
+    parsed = materialize(inbox.parse_inbox(ws.table("csv_lines"), ws.table("patient_files")), "csv_inbox_parsed")
     obs_path, bad_path = f"{target}/observations", f"{target}/quarantine"
     inbox.typed_rows(parsed).write.mode("append").parquet(obs_path)
     inbox.quarantine(parsed).write.mode("append").parquet(bad_path)
