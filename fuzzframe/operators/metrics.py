@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fuzzframe.functions.columns import ratio_or_zero
 from fuzzframe.operators.ordering import running_sums
+from fuzzframe.session import materialize
 
 
 def confusion_counts(df: DataFrame, label: str = "sepsis_icd", predicted: str = "predicted",
@@ -64,9 +65,10 @@ def roc_curve(df: DataFrame, label: str = "sepsis_icd", score: str = "score",
     NULL threshold).  Collinear points are kept.
     """
     df, keys, out_keys = _with_group(df, groups)
-    counts = score_counts(df, label, score, keys)
+    # Written once: the class totals and the running sums both read the per-score counts.
+    counts = materialize(score_counts(df, label, score, keys), "roc_counts")
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    run = running_sums(counts, keys, score, ["pos", "neg"], descending=True)
+    run = running_sums(counts, keys, score, ["pos", "neg"], descending=True, written=True)
     points = run.join(totals, keys).select(
         *out_keys, (F.col("_index") + 1).cast("int").alias("point_no"), F.col(score).alias("threshold"),
         ratio_or_zero(F.col("cum_neg"), F.col("N")).alias("fpr"),

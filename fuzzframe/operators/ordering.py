@@ -47,12 +47,13 @@ def hash_buckets(hash_col: str, bits: int = 10) -> F.Column:
 
 def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Sequence[str],
                  descending: bool = True, tiebreak: Sequence[str] = (), buckets: int = BUCKETS,
-                 bucket: F.Column | None = None) -> DataFrame:
+                 bucket: F.Column | None = None, written: bool = False) -> DataFrame:
     """Inclusive running sums of ``sums`` and a 0-based ``_index`` in ``order_col`` order per group.
 
     Rows must be distinct in ``(groups, order_col, tiebreak)`` for the order to be total.
     ``bucket``, when given, is an integer column that ascends with ``order_col``
     (for example ``hash_buckets``) and replaces the quantile sketch.
+    ``written`` says that ``df`` is already a written table, so it is not written again.
     """
     groups = list(groups)
     if bucket is not None:
@@ -60,7 +61,7 @@ def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Seq
     else:
         # Two passes read the input (the split sketch, then the ranking), so it is
         # written once; this also keeps the plans of both passes small.
-        b = ordered_buckets(materialize(df, "ordered_input"), order_col, buckets)
+        b = ordered_buckets(df if written else materialize(df, "ordered_input"), order_col, buckets)
     totals = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_bn"),
                                                *[F.sum(s).alias(f"_bt_{s}") for s in sums])
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
