@@ -25,8 +25,8 @@ import zlib
 
 import numpy as np
 
-LANES = 4096
-LANE_IDS = 256
+LANES = 8192
+LANE_IDS = 128
 MAX_ID = (1 << 19) - 1
 
 _MAGIC = b"TIB1"
@@ -38,15 +38,17 @@ _REFRESH = 32
 
 
 class _Model:
-    """The adaptive predictions; coder and decoder make the same calls in the same order."""
+    """The adaptive predictions; coder and decoder make the same calls in the same order.
+
+    The tables of orders 1 and 2 hold ``4 * id + confidence``.
+    """
 
     def __init__(self, size: int, lanes: int, decoding: bool):
         self.size, self.decoding = size, decoding
         self.counts = np.zeros(size, np.int64)
+        self.recent: list[np.ndarray] = []
         self.after_one = np.zeros(size, np.uint32)
         self.after_two = np.zeros(1 << _PAIR_BITS, np.uint32)
-        self.sure_one = np.zeros(size, np.uint8)
-        self.sure_two = np.zeros(1 << _PAIR_BITS, np.uint8)
         self.mix = np.ones((16, 3), np.int64)
         self.last = np.zeros(lanes, np.uint32)
         self.pair = np.zeros(lanes, np.uint32)
@@ -54,6 +56,9 @@ class _Model:
         self._share_ids()
 
     def _share_ids(self) -> None:
+        if self.recent:
+            self.counts += np.bincount(np.concatenate(self.recent), minlength=self.size)
+            self.recent = []
         spare = (1 << _ID_BITS) - self.size
         share = 1 + self.counts * spare // max(1, int(self.counts.sum()))
         share[0] += (1 << _ID_BITS) - int(share.sum())
@@ -64,22 +69,23 @@ class _Model:
 
     def predict(self) -> None:
         """Look up both upper orders for every lane and the mix that their confidences call for."""
-        self.two, self.one = self.after_two[self.pair], self.after_one[self.last]
-        self.case = self.sure_two[self.pair] * np.uint8(4) + self.sure_one[self.last]
+        two, one = self.after_two[self.pair], self.after_one[self.last]
+        self.two, self.one = two >> np.uint32(2), one >> np.uint32(2)
+        self.sure_two, self.sure_one = two & np.uint32(3), one & np.uint32(3)
+        self.case = (self.sure_two << np.uint32(2)) | self.sure_one
         total = self.mix.sum(axis=1)
-        bounds = np.zeros((16, 4), np.uint64)
-        bounds[:, 1] = 1 + self.mix[:, 0] * ((1 << _MIX_BITS) - 3) // total
-        bounds[:, 2] = 1 + bounds[:, 1] + (self.mix[:, 1] * ((1 << _MIX_BITS) - 3) // total).astype(np.uint64)
-        bounds[:, 3] = 1 << _MIX_BITS
-        self.bounds = bounds
+        spare = (1 << _MIX_BITS) - 3
+        first = 1 + self.mix[:, 0] * spare // total
+        second = first + 1 + self.mix[:, 1] * spare // total
+        self.bounds = np.stack([np.zeros(16, np.int64), first, second, np.full(16, 1 << _MIX_BITS)], axis=1).astype(np.uint64)
 
     def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
-        self.mix += np.bincount(self.case.astype(np.intp) * 3 + which, minlength=48).reshape(16, 3)
-        self.counts += np.bincount(ids, minlength=self.size)
-        for table, sure, at, guess in ((self.after_two, self.sure_two, self.pair, self.two),
-                                       (self.after_one, self.sure_one, self.last, self.one)):
-            sure[at] = np.where(guess == ids, np.minimum(sure[at] + 1, 3), 0)
-            table[at] = ids
+        self.mix += np.bincount(self.case * np.uint32(3) + which, minlength=48).reshape(16, 3)
+        self.recent.append(ids)
+        stored = ids << np.uint32(2)
+        for table, at, guess, sure in ((self.after_two, self.pair, self.two, self.sure_two),
+                                       (self.after_one, self.last, self.one, self.sure_one)):
+            table[at] = stored | np.minimum(sure + np.uint32(1), np.uint32(3)) * (guess == ids)
         self.pair = ((self.last * np.uint32(0x9E3779B1)) ^ (ids * np.uint32(0x85EBCA6B))) >> np.uint32(32 - _PAIR_BITS)
         self.last = ids
         self.step += 1
@@ -116,11 +122,11 @@ def encode_block(ids: np.ndarray) -> bytes:
         width = unit * share
         carried = np.flatnonzero(after < before)
         if len(carried):
-            lane = who[carried]
+            lane = everyone[who][carried]
             out[at[lane] - 1, lane] += np.uint64(1)
         short = np.flatnonzero(width <= _LOW_DIGIT)
         if len(short):
-            lane = who[short]
+            lane = everyone[who][short]
             out[at[lane], lane] = after[short] >> _DIGIT
             at[lane] += 1
             after[short] <<= _DIGIT
@@ -130,9 +136,11 @@ def encode_block(ids: np.ndarray) -> bytes:
     everyone = np.arange(lanes)
     for row in rows:
         model.predict()
-        which = np.where(model.two == row, 0, np.where(model.one == row, 1, 2))
-        start = model.bounds[model.case, which]
-        put(everyone, start, model.bounds[model.case, which + 1] - start, _MIX_BITS)
+        missed_two = model.two != row
+        which = missed_two.astype(np.uint32) + (missed_two & (model.one != row))
+        place = (model.case << np.uint32(2)) + which
+        start = model.bounds.ravel()[place]
+        put(slice(None), start, model.bounds.ravel()[place + np.uint32(1)] - start, _MIX_BITS)
         missed = np.flatnonzero(which == 2)
         if len(missed):
             put(missed, model.start[row[missed]], model.share[row[missed]], _ID_BITS)
@@ -173,7 +181,7 @@ def decode_block(block: bytes) -> np.ndarray:
         width = unit * share
         short = np.flatnonzero(width <= _LOW_DIGIT)
         if len(short):
-            lane = who[short]
+            lane = everyone[who][short]
             rest[short] = (rest[short] << _DIGIT) | digits[at[lane]]
             at[lane] += 1
             width[short] <<= _DIGIT
@@ -184,10 +192,10 @@ def decode_block(block: bytes) -> np.ndarray:
         model.predict()
         unit = span >> np.uint64(_MIX_BITS)
         value = code // unit
-        limits = model.bounds[model.case]
-        which = (value >= limits[:, 1]).astype(np.intp) + (value >= limits[:, 2])
-        start = limits[everyone, which]
-        take(everyone, unit, start, limits[everyone, which + 1] - start)
+        which = (value >= model.bounds[:, 1][model.case]).astype(np.uint32) + (value >= model.bounds[:, 2][model.case])
+        place = (model.case << np.uint32(2)) + which
+        start = model.bounds.ravel()[place]
+        take(slice(None), unit, start, model.bounds.ravel()[place + np.uint32(1)] - start)
         row = np.where(which == 0, model.two, model.one)
         missed = np.flatnonzero(which == 2)
         if len(missed):

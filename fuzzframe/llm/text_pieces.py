@@ -8,19 +8,26 @@ are emptied when they reach ``CACHE_ENTRIES``.
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 import xxhash
 
 CACHE_ENTRIES = 600_000
 
-#: White space as the tokenizers' patterns see it: Python's ``\s`` without the four separator controls.
-_SPACE = r"[^\S\x1c-\x1f]"
-_PIECE = re.compile(rf"{_SPACE}*(?:(?!{_SPACE})[\s\S])+|{_SPACE}+")
-_FAST_PIECE = re.compile(r"\s*\S+|\s+")
-_CONTROLS = re.compile(r"[\x1c-\x1f]")
+#: How the byte-level tokenizer cuts a text, and how the one that lowers the case and drops white space does.
+BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_PIECES = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level tokenizers write each byte: itself if it prints, else one from U+0100 on."""
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printed]
+    return {b: chr(b) for b in printed} | {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
 class WordHashes(dict):
@@ -47,39 +54,74 @@ def word_hashes() -> WordHashes:
     return WordHashes()
 
 
-class TokenIds(dict):
+class PieceIds(dict):
     """Piece of text -> its token ids as little-endian unsigned 32-bit integers.
 
-    A piece is a run of white space with the word after it.  The tokenizers used
-    here never join characters across the start of such a run, so the ids of a
-    text are those of its pieces in order.  Strings of special tokens that occur
-    in a text are ordinary text.
+    A piece is what the tokenizer cuts a text into before it looks for ids, so the
+    ids of a text are those of its pieces in order.  Strings of special tokens that
+    occur in a text are ordinary text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.lowers = self.tokenizer.normalizer is not None
+        self.pieces = regex.compile(WORD_PIECES if self.lowers else BYTE_PIECES)
+        self.letters, self.find = _byte_letters(), self.tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.lstrip(" ").isalpha() and "\u03a3" not in piece:
+            # A single word needs no further cutting: the model takes its bytes as letters.
+            data = (piece.lower() if self.lowers else piece).encode().decode("latin-1")
+            ids = [token.id for token in self.find(data.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        value = self[piece] = array("I", ids).tobytes()
+        return value
+
+    def of(self, text: str) -> bytes:
+        """The ids of any text."""
+        if self.lowers and not text.isascii() and ("\u0130" in text or not unicodedata.is_normalized("NFC", text)):
+            # Normalisation may change what is a letter.
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, self.pieces.findall(text)))
 
-    def learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(pieces, found))
+
+class _WideSpace(Exception):
+    """A text has white space beside a space."""
+
+
+class TokenIds(dict):
+    """Text between two single spaces -> its token ids, with those of the space before it.
+
+    Between characters that aren't white space, the tokenizers cut before every space.
+    """
+
+    def __init__(self, path: str):
+        self.pieces = PieceIds(path)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _WideSpace
+        value = self[word] = self.pieces.of(" " + word)
+        return value
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
+        for cache in (self, self.pieces):
+            if len(cache) > CACHE_ENTRIES:
+                cache.clear()
         out = []
         for text in texts:
-            pattern = _PIECE if text and _CONTROLS.search(text) else _FAST_PIECE
-            pieces = pattern.findall(text or "")
+            first, *words = (text or "").split(" ")
             try:
-                out.append(b"".join(map(self.__getitem__, pieces)))
-            except KeyError:
-                self.learn([piece for piece in set(pieces) if piece not in self])
-                out.append(b"".join(map(self.__getitem__, pieces)))
+                if words and first[-1:].isspace():
+                    raise _WideSpace
+                out.append(self.pieces.of(first) + b"".join(map(self.__getitem__, words)))
+            except _WideSpace:
+                out.append(self.pieces.of(text))
         return out
 
 
