@@ -28,7 +28,7 @@ NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 100
-BLOCK_NGRAMS = 400_000
+BLOCK_NGRAMS = 100_000
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -178,7 +178,8 @@ def _checked_links(docs: DataFrame, members: DataFrame, similarity: float, ngram
                 yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(sets, pa.binary())], names=names)
 
     names = ["node", "copies", "component", "parts", "part", "grams"]
-    sets = (docs.join(dealt, docs["doc_id"] == dealt["first_id"]).select("text", *names[:-1])
+    # One plan at every size: the candidates grow with the corpus, so they are never broadcast.
+    sets = (docs.join(dealt.hint("merge"), docs["doc_id"] == dealt["first_id"]).select("text", *names[:-1])
             .mapInArrow(gather, "node long, copies long, component long, parts int, part int, grams binary").where("grams is not null"))
     # A group of one block shares a task with others; each pair of blocks of a larger group is a task.
     paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn(
