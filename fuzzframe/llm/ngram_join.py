@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuzzframe.llm.components import connected_components
-from fuzzframe.llm.text_pieces import word_hashes
+from fuzzframe.llm.text_pieces import release_cache, word_hashes
 from fuzzframe.session import materialize
 from fuzzframe.sources.tables import read_table
 
@@ -130,6 +130,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      pa.array([len(w) for w in words], pa.int64()),
                      pa.array([next(signed) if len(w) else None for w in words], pa.list_(pa.int64()))],
                     names=["doc_id", "node", "words", "bands"])
+        release_cache()
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = materialize(chosen.mapInArrow(sign, "doc_id long, node long, words long, bands array<long>"), "signatures")
@@ -176,6 +177,7 @@ def _checked_links(docs: DataFrame, members: DataFrame, similarity: float, ngram
                 own = [xxhash.xxh3_64_intdigest(w.tobytes()) - 2**63 == node for w, node in zip(words, rows.column(1).to_pylist())]
                 sets = [np.unique(ngrams(w, ngram)).tobytes() if mine else None for w, mine in zip(words, own)]
                 yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(sets, pa.binary())], names=names)
+        release_cache()
 
     names = ["node", "copies", "component", "parts", "part", "grams"]
     # One plan at every size: the candidates grow with the corpus, so they are never broadcast.

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuzzframe.llm.text_pieces import token_ids, tokenizer_path
+from fuzzframe.llm.text_pieces import release_cache, token_ids, tokenizer_path
 from fuzzframe.operators.ordering import running_sums
 from fuzzframe.session import materialize
 from fuzzframe.sources.tables import read_table
@@ -106,6 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                         packer.add(len(piece) // 4, (doc, start, total, piece))
                 yield rows(packer.take_closed(), False)
         yield rows(packer.take_open(), True)
+        release_cache()
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pieces = materialize(chosen.mapInArrow(pack, _PIECES), "packed_pieces")

@@ -25,13 +25,13 @@ import zlib
 
 import numpy as np
 
-LANES = 8192
+LANES = 16384
 LANE_IDS = 128
 MAX_ID = (1 << 19) - 1
 
 _MAGIC = b"TIB1"
 _HEADER = struct.Struct("<4sIII")
-_MIX_BITS, _ID_BITS, _PAIR_BITS = 12, 20, 18
+_MIX_BITS, _ID_BITS, _PAIR_BITS = 12, 20, 16
 _DIGIT = np.uint64(32)
 _LOW_DIGIT = np.uint64(0xFFFFFFFF)
 _REFRESH = 32

@@ -16,7 +16,7 @@ import numpy as np
 import regex
 import xxhash
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_200_000
 
 #: How the byte-level tokenizer cuts a text, and how the one that lowers the case and drops white space does.
 BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -42,24 +42,23 @@ class WordHashes(dict):
         """The hashes of the words of ``text``, in order; pieces of punctuation alone are left out."""
         if not text:
             return np.empty(0, np.uint64)
-        if len(self) > CACHE_ENTRIES:
+        if len(self) > CACHE_ENTRIES // 2:
             self.clear()
         hashes = np.array(list(map(self.__getitem__, text.split())), np.uint64)
         return hashes[hashes != 0]
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """This worker's cache."""
-    return WordHashes()
+class _WideSpace(Exception):
+    """A text has white space beside a space."""
 
 
-class PieceIds(dict):
-    """Piece of text -> its token ids as little-endian unsigned 32-bit integers.
+class TokenIds(dict):
+    """Text between two single spaces -> its token ids, with those of the space before it.
 
-    A piece is what the tokenizer cuts a text into before it looks for ids, so the
-    ids of a text are those of its pieces in order.  Strings of special tokens that
-    occur in a text are ordinary text.
+    Ids are little-endian unsigned 32-bit integers.  Between characters that aren't
+    white space the tokenizers cut before every space, so the ids of a text are
+    those of its words in order.  Strings of special tokens that occur in a text are
+    ordinary text.
     """
 
     def __init__(self, path: str):
@@ -70,47 +69,46 @@ class PieceIds(dict):
         self.lowers = self.tokenizer.normalizer is not None
         self.pieces = regex.compile(WORD_PIECES if self.lowers else BYTE_PIECES)
         self.letters, self.find = _byte_letters(), self.tokenizer.model.tokenize
+        self.others: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        if piece.lstrip(" ").isalpha() and "\u03a3" not in piece:
-            # A single word needs no further cutting: the model takes its bytes as letters.
-            data = (piece.lower() if self.lowers else piece).encode().decode("latin-1")
-            ids = [token.id for token in self.find(data.translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        value = self[piece] = array("I", ids).tobytes()
-        return value
-
-    def of(self, text: str) -> bytes:
-        """The ids of any text."""
-        if self.lowers and not text.isascii() and ("\u0130" in text or not unicodedata.is_normalized("NFC", text)):
-            # Normalisation may change what is a letter.
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.__getitem__, self.pieces.findall(text)))
-
-
-class _WideSpace(Exception):
-    """A text has white space beside a space."""
-
-
-class TokenIds(dict):
-    """Text between two single spaces -> its token ids, with those of the space before it.
-
-    Between characters that aren't white space, the tokenizers cut before every space.
-    """
+    def _changes(self, text: str) -> bool:
+        """Whether normalisation may change what is a letter in ``text``."""
+        return self.lowers and not text.isascii() and (
+            "\u0130" in text or "\u03a3" in text or not unicodedata.is_normalized("NFC", text))
 
-    def __init__(self, path: str):
-        self.pieces = PieceIds(path)
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if self._changes(word):
+            value = self._whole(" " + word)
+        elif word.isalpha():
+            # Letters alone need no further cutting: the model takes their bytes as printed characters.
+            data = word.lower() if self.lowers else " " + word
+            value = array("I", [t.id for t in self.find(data.encode().decode("latin-1").translate(self.letters))]).tobytes()
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise _WideSpace
-        value = self[word] = self.pieces.of(" " + word)
+        else:
+            value = self._of(" " + word)
+        self[word] = value
         return value
 
+    def _of(self, text: str) -> bytes:
+        """The ids of a text piece by piece."""
+        found = []
+        for piece in self.pieces.findall(text):
+            word = piece if self.lowers else piece[1:] if piece[0] == " " else ""
+            if word.isalpha():
+                found.append(self[word])
+            else:
+                if piece not in self.others:
+                    self.others[piece] = self._whole(piece)
+                found.append(self.others[piece])
+        return b"".join(found)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        for cache in (self, self.pieces):
+        for cache in (self, self.others):
             if len(cache) > CACHE_ENTRIES:
                 cache.clear()
         out = []
@@ -119,16 +117,36 @@ class TokenIds(dict):
             try:
                 if words and first[-1:].isspace():
                     raise _WideSpace
-                out.append(self.pieces.of(first) + b"".join(map(self.__getitem__, words)))
+                out.append((self._whole if self._changes(first) else self._of)(first) + b"".join(map(self.__getitem__, words)))
             except _WideSpace:
-                out.append(self.pieces.of(text))
+                out.append((self._whole if self._changes(text) else self._of)(text))
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _cache(kind: type, *arguments: str) -> dict:
+    """This worker's only cache: asking for another one drops it, so that memory holds one at a time."""
+    return kind(*arguments)
+
+
+def release_cache() -> None:
+    """Drop this worker's cache.
+
+    Stages with several Python steps leave more workers than an executor has cores.
+    Jobs that may follow such stages call this at the end of each task, so that idle
+    workers hold no memory.
+    """
+    _cache.cache_clear()
+
+
+def word_hashes() -> WordHashes:
+    """The cache of word hashes."""
+    return _cache(WordHashes)
+
+
 def token_ids(path: str) -> TokenIds:
-    """This worker's cache for one tokenizer file."""
-    return TokenIds(path)
+    """The cache of token ids for one tokenizer file."""
+    return _cache(TokenIds, path)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -21,7 +21,7 @@ from fuzzframe.llm.text_pieces import token_ids, tokenizer_path
 from fuzzframe.session import run_folder
 from fuzzframe.sources.tables import read_table
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 
