@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, size_col: str, qu
     bucket = F.floor((1 - F.exp(-F.col("_key"))) * BUCKETS).cast("int")
     ordered = running_sums(rows, ["_source_no"], "_key", ["_words"], descending=False, tiebreak=[id_col],
                            bucket=bucket, written=True)
-    epochs = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
     before = F.col("cum__words") - F.col("_words")
     return (ordered.withColumn("epochs", epochs.cast("int"))

@@ -13,6 +13,7 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 import xxhash
 
@@ -42,7 +43,7 @@ class WordHashes(dict):
         """The hashes of the words of ``text``, in order; pieces of punctuation alone are left out."""
         if not text:
             return np.empty(0, np.uint64)
-        if len(self) > CACHE_ENTRIES // 2:
+        if len(self) > CACHE_ENTRIES // 4:
             self.clear()
         hashes = np.array(list(map(self.__getitem__, text.split())), np.uint64)
         return hashes[hashes != 0]
@@ -137,6 +138,7 @@ def release_cache() -> None:
     workers hold no memory.
     """
     _cache.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes() -> WordHashes:
