@@ -49,17 +49,11 @@ def strict_greatest(cols: Iterable[Column]) -> Column:
     return F.when(any_null, null_double()).otherwise(F.greatest(*cols))
 
 
-def pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson r from co-moments; NULL when n < 2 or either side is constant."""
-    return (F.when((n < 2) | (sxx <= 0) | (syy <= 0), null_double())
-            .otherwise(sxy / F.sqrt(sxx * syy)))
-
+def pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column, constant: Column) -> Column:
+    """Pearson r from co-moments; NULL when n < 2 or either side is constant.
 
-def pearson(x: Column, y: Column) -> tuple[Column, Column]:
-    """Aggregate expressions (r, n) of Pearson correlation over rows where both are present.
-
-    Uses the numerically stable co-moment aggregates instead of ``corr``, which
-    raises on a constant column under ANSI mode.
+    ``constant`` says whether a side has one value only.  The moments can't tell:
+    merging partial sums leaves a tiny variance.
     """
-    n = F.regr_count(y, x)
-    return pearson_from_moments(n, F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)), n
+    return (F.when((n < 2) | constant | (sxx <= 0) | (syy <= 0), null_double())
+            .otherwise(sxy / F.sqrt(sxx * syy)))

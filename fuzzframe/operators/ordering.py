@@ -28,6 +28,8 @@ def ordered_buckets(df: DataFrame, order_col: str, buckets: int = BUCKETS,
     cuts = df.where(F.col(order_col).isNotNull()).approxQuantile(order_col, probs, rel_error)
     splits = sorted(set(float(c) for c in cuts))
     splits = [float("-inf")] + [s for s in splits if s not in (float("-inf"), float("inf"))] + [float("inf")]
+    if len(splits) < 3:  # no rows, or infinite values only
+        return df.withColumn("_bucket", F.lit(0))
     tmp = "_bucket_in"
     staged = df.withColumn(tmp, F.col(order_col).cast("double"))
     out = Bucketizer(splits=splits, inputCol=tmp, outputCol="_bucket_d", handleInvalid="keep").transform(staged)

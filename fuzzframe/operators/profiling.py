@@ -51,14 +51,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], ordered: bool = Tr
     long = first.select("i", "x", F.posexplode("v").alias("j", "y")).where(low & F.col("y").isNotNull())
     moments = long.groupBy("i", "j").agg(
         F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"),
+        ((F.min("x") == F.max("x")) | (F.min("y") == F.max("y"))).alias("constant"))
     pairs = [(i, j, min(cols[i], cols[j]), max(cols[i], cols[j]))
              for i in range(len(cols)) for j in range(i if diagonal else i + 1, len(cols))]
     names = df.sparkSession.createDataFrame(pairs, "i int, j int, measure_a string, measure_b string")
     # Every pair appears in ``names``: pairs without complete rows get n = 0 and a null r.
     joined = F.broadcast(names).join(moments, ["i", "j"], "left")
     n = F.coalesce(F.col("n"), F.lit(0.0))
-    r = pearson_from_moments(n, F.col("sxx"), F.col("syy"), F.col("sxy"))
+    r = pearson_from_moments(n, F.col("sxx"), F.col("syy"), F.col("sxy"), F.col("constant"))
     upper = joined.select("measure_a", "measure_b", r.alias("r"), n.cast("bigint").alias("n"))
     if not diagonal:
         upper = upper.where(F.col("measure_a") != F.col("measure_b"))
@@ -78,9 +79,11 @@ def correlation_with(df: DataFrame, columns: Sequence[str], target: str) -> Data
         x, y = F.col(c).cast("double"), F.col(target).cast("double")
         aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
                  F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
+        both_x, both_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        aggs.append(((F.min(both_x) == F.max(both_x)) | (F.min(both_y) == F.max(both_y))).alias(f"constant{i}"))
     row = df.agg(*aggs)
     items = [(c, [("r", pearson_from_moments(F.col(f"n{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}"),
-                                             F.col(f"sxy{i}"))),
+                                             F.col(f"sxy{i}"), F.col(f"constant{i}"))),
                   ("n", F.col(f"n{i}").cast("bigint"))])
              for i, c in enumerate(columns)]
     return melt_row(row, items)
@@ -140,7 +143,7 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200) -> D
     """
     spark = df.sparkSession
     bounds = value_bounds(df, columns)
-    live = [(c, b) for c, b in bounds.items() if b[0] and b[0] >= 2 and b[3] and b[3] > 0]
+    live = [(c, b) for c, b in bounds.items() if b[0] and b[0] >= 2 and b[1] < b[2]]
     if not live:
         return _empty(spark, "measure string, k int, x double, density double")
     params = []

@@ -40,9 +40,13 @@ def _group_counts(df: DataFrame, col: str) -> dict:
     return {r[col]: r["count"] for r in rows}
 
 
-def balanced_sample(df: DataFrame, class_col: str, k: int, seed: int, key: str = "file_path") -> DataFrame:
-    """Exactly ``k`` rows per class, chosen by seeded hash; fails when a class has fewer."""
-    counts = _group_counts(df, class_col)
+def balanced_sample(df: DataFrame, class_col: str, k: int, seed: int, key: str = "file_path",
+                    classes: Sequence[str] = ()) -> DataFrame:
+    """Exactly ``k`` rows per class, chosen by seeded hash; fails when a class has fewer.
+
+    ``classes`` names classes that must be there, even if no row has them.
+    """
+    counts = dict.fromkeys(classes, 0) | _group_counts(df, class_col)
     short = {c: n for c, n in counts.items() if n < k}
     if short:
         raise ValueError(f"classes with fewer than {k} rows: {short}")

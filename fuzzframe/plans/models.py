@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuzzframe.functions.columns import ratio_or_zero
 from fuzzframe.operators import metrics, models, sugeno
 from fuzzframe.operators.cleaning import minmax_bounds, minmax_scale
 from fuzzframe.operators.sampling import fold_column, random_split, stratified_split
@@ -69,7 +70,7 @@ def _with_metrics(pred: DataFrame, model_name: str) -> DataFrame:
     rates = metrics.binary_metrics(conf, ["model"])
     auc = metrics.roc_auc(scored, LABEL, "probability", ["model"])
     summary = rates.join(auc, "model")
-    return scored.join(summary, "model")
+    return scored.join(F.broadcast(summary), "model")  # one row
 
 
 def logistic_regression_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,12 +82,11 @@ def logistic_regression_holdout(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def random_forest_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A 100-tree random forest fitted on the training split; classification report of the holdout."""
+    """A 100-tree random forest fitted on the training split; holdout predictions and metrics."""
     data = _label_double(split_inputs(Workspace(spark, base_dir)))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     model = Pipeline(stages=[models.assembler(INPUTS, "features"), models.random_forest(LABEL)]).fit(train)
-    pred = models.predictions(model, test, ["file_path"], LABEL)
-    return metrics.classification_report(pred, LABEL, "predicted")
+    return _with_metrics(models.predictions(model, test, ["file_path"], LABEL), "random_forest")
 
 
 def _fuzzy_parts(ws: Workspace):
@@ -208,7 +208,9 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     conf = metrics.confusion_counts(allp, LABEL, "predicted", ["model"])
     rates = metrics.binary_metrics(conf, ["model"])
     auc = metrics.roc_auc(allp, LABEL, "probability", ["model"])
-    board = rates.join(auc, "model").join(conf.select("model", "n_rows"), "model")
+    # A score that rounds to neither class is an error, so all rows count.
+    share = ratio_or_zero(F.col("tp") + F.col("tn"), F.col("n_rows"))
+    board = rates.drop("accuracy").join(auc, "model").join(conf.select("model", "n_rows", share.alias("accuracy")), "model")
     rows = board.collect()
     ordered = sorted(rows, key=lambda r: (-r["accuracy"], r["model"]))
     out = [(i + 1, r["model"], int(r["n_rows"]), r["accuracy"], r["precision"], r["tpr"], r["f1"], r["auc"])

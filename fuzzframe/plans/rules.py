@@ -10,7 +10,7 @@ from fuzzframe.operators.sampling import balanced_sample
 from fuzzframe.operators.manifest import class_manifest
 from fuzzframe.operators.cleaning import drop_null_rows, fit_medians, impute
 from fuzzframe.plans.workspace import ENTITY_CTE, LATEST_CTE, Workspace, prepared_cte
-from fuzzframe.schema import LABEL, REQUIRED_OUTCOMES
+from fuzzframe.schema import CLASSES, LABEL, REQUIRED_OUTCOMES
 
 ENTITY_SET = "entity"
 OBS_SET = "obs"
@@ -137,7 +137,7 @@ def balanced_sample_rule_experiment(spark: SparkSession, base_dir: str, k: int =
     a semi join; medians are fitted on the sampled, outcome-complete entities.
     """
     ws = Workspace(spark, base_dir)
-    sample = balanced_sample(class_manifest(ws.table("patient_files")), "class_name", k, seed)
+    sample = balanced_sample(class_manifest(ws.table("patient_files")), "class_name", k, seed, classes=CLASSES)
     ent = ws.entities.join(sample.select("file_path"), "file_path", "left_semi")
     terms, bases = _config(ws, ENTITY_SET, [FLAGSHIP_BASE])
     kept = drop_null_rows(ent, REQUIRED_OUTCOMES)

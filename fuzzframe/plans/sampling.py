@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fuzzframe.operators import sampling
 from fuzzframe.operators.manifest import class_manifest
 from fuzzframe.plans.workspace import Workspace
-from fuzzframe.schema import LABEL
+from fuzzframe.schema import CLASSES, LABEL
 
 SEED = 42
 
@@ -16,7 +16,7 @@ SEED = 42
 def balanced_entity_sample(spark: SparkSession, base_dir: str, k: int = 225, seed: int = SEED) -> DataFrame:
     """Exactly k manifest files per class folder, drawn by seeded hash; fails when a class is smaller."""
     manifest = class_manifest(Workspace(spark, base_dir).table("patient_files"))
-    return sampling.balanced_sample(manifest, "class_name", k, seed).select("file_path", "patient_id", "class_name")
+    return sampling.balanced_sample(manifest, "class_name", k, seed, classes=CLASSES).select("file_path", "patient_id", "class_name")
 
 
 def shuffled_positions(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:

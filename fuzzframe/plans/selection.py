@@ -85,6 +85,8 @@ def minmax_scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The selected measures scaled to [0, 1] over all entities (a constant measure becomes 0)."""
     ws = Workspace(spark, base_dir)
     names = [m for m, _, _ in selected_measures(ws)]
+    if not names:
+        return spark.createDataFrame([], "file_path string, measure string, scaled double")
     wide = ws.cleaned.select("file_path", *names)
     scaled = minmax_scale(wide, minmax_bounds(wide, names))
     return melt(scaled, ["file_path"], names, value="scaled")

@@ -3,7 +3,9 @@
 Jobs that write tables (the deduplicated observations, the entity table, CSV
 exports, saved models, stream checkpoints) put them under the shared folder the
 cluster names in ``spark.checkpoint.dir``.  The library reads that setting from
-the session and never invents a machine-local folder.
+the session.  Only a local-mode session without it gets a scratch folder.
+
+The tables stay until ``remove_run_tables`` is called, since results are read lazily.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_made: list[str] = []
 
 
 def build_session(master: str = "local[*]", app: str = "fuzzframe",
@@ -58,16 +61,24 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the shared folder and return it."""
-    folder = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(folder + "/rdd-checkpoints")
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    folder = f"{shared_dir(spark)}/fuzzframe/{job}/{uuid.uuid4().hex}"
+    _made.append(folder)
     return folder
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/fuzzframe/{job}/{uuid.uuid4().hex}"
+def remove_run_tables(spark: SparkSession) -> int:
+    """Delete the folders that this process's jobs have made so far; returns their number.
+
+    Call it once the results have been written or collected: DataFrames that jobs
+    returned earlier can't be read afterwards.
+    """
+    removed = 0
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
 
 
 def materialize(df: DataFrame, job: str, fmt: str = "parquet") -> DataFrame:
