@@ -1,9 +1,9 @@
 """Entity means maintained while observations stream in.
 
 Observations arrive in any order, including late rows and re-deliveries that
-replace an earlier version of an ``obs_id``.  Each micro-batch lands its rows,
-recomputes the means of the files it touched from every landed row of those
-files (current version per ``obs_id``), and writes them as that batch's update.
+replace an earlier version of an ``obs_id``, also under another file.  Each
+micro-batch lands its rows, recomputes the means of the files it touched (those
+of every version of its observations), and writes them as that batch's update.
 The entity table is the newest update of every file, joined to the manifest so
 that files without observations keep an all-null row.
 """
@@ -31,9 +31,18 @@ class EntityMeansUpdate:
         spark = batch.sparkSession
         write_batch(batch, self.landing, batch_id)
         landed = read_batches(spark, self.landing, self.row_schema, upto=batch_id)
-        touched = landed.where(F.col("batch_id") == batch_id).select("file_path").distinct()
-        rows = landed.drop("batch_id").join(touched, "file_path", "left_semi")
-        write_batch(file_means(latest_observations(rows)), self.updates, batch_id)
+        versions = _all_versions(landed, landed.where(F.col("batch_id") == batch_id))
+        touched = versions.select("file_path").distinct()
+        rows = _all_versions(landed, landed.join(touched, "file_path", "left_semi")).drop("batch_id")
+        # A file that lost its last observation to another one keeps a row without values.
+        means = touched.join(file_means(latest_observations(rows)), "file_path", "left")
+        write_batch(means, self.updates, batch_id)
+
+
+def _all_versions(landed: DataFrame, some: DataFrame) -> DataFrame:
+    """Every landed version of the observations in ``some``."""
+    wanted = some.select(F.col("obs_id").alias("_wanted")).distinct()
+    return landed.join(wanted, F.col("obs_id").eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def start_entity_stream(spark: SparkSession, source: str, row_schema: str, target: str,

@@ -7,9 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fuzzframe.plans import inbox as inbox_jobs
+from fuzzframe.plans import streams
 from fuzzframe.plans.workspace import Workspace
 from fuzzframe.sources import csv_lines as inbox
-from fuzzframe.streaming import entity_stream, inbox_stream
+from fuzzframe.streaming import inbox_stream
 from tests.conftest import assert_same_rows
 
 
@@ -45,19 +46,22 @@ def test_inbox_stream_equals_batch_ingest_after_restart(spark, small_dir):
     assert bad.count() == inbox_jobs.csv_quarantine_report(spark, small_dir).count()
 
 
-def test_entity_stream_equals_batch_entity_means(spark, small_dir):
-    ws = Workspace(spark, small_dir)
-    chart = ws.table("chart_rows")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in chart.schema.fields)
+def test_entity_stream_resumes_and_follows_rows_that_move_to_another_file(spark, small_dir):
+    chart = Workspace(spark, small_dir).table("chart_rows")
+    files = [r["file_path"] for r in chart.groupBy("file_path").count().orderBy("count", "file_path").limit(2).collect()]
+    # Made up for the test: the whole of one short file is delivered again under the name of another.
+    moved = chart.where(F.col("file_path") == files[0]).withColumns({
+        "file_path": F.lit(files[1]), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 900 DAYS")})
     staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    parts = _split_into_files(chart, f"{staging}/all", 4, 11)
-    source, target = f"{staging}/source", f"{staging}/target"
+    parts = _split_into_files(chart, f"{staging}/all", 3, 11)
+    base, target = f"{staging}/export", f"{staging}/target"
+    Workspace(spark, small_dir).table("patient_files").write.parquet(f"{base}/patient_files.parquet")
     for p in parts[:2]:
-        spark.read.parquet(p).write.mode("append").parquet(source)
-    entity_stream.start_entity_stream(spark, source, schema, target, max_files=1)
-    for p in parts[2:]:
-        spark.read.parquet(p).write.mode("append").parquet(source)
-    entity_stream.start_entity_stream(spark, source, schema, target, max_files=1)
-    streamed = entity_stream.entity_table(spark, target, ws.table("patient_files"))
-    expected = ws.entities.toPandas()
+        spark.read.parquet(p).write.mode("append").parquet(f"{base}/chart_rows.parquet")
+    streams.entity_means_stream(spark, base, target, max_files=1)
+    for df in (spark.read.parquet(parts[2]), moved.coalesce(1)):
+        df.write.mode("append").parquet(f"{base}/chart_rows.parquet")
+    streamed = streams.entity_means_stream(spark, base, target, max_files=1)
+    expected = Workspace(spark, base).entities.toPandas()
+    assert expected.set_index("file_path").loc[files[0], "n_rows"] == 0
     assert_same_rows(streamed, expected, ["file_path"], tol=1e-9)
