@@ -19,13 +19,15 @@ from fuzzframe.session import materialize
 def confusion_counts(df: DataFrame, label: str = "sepsis_icd", predicted: str = "predicted",
                      groups: Sequence[str] = ()) -> DataFrame:
     """tn, fp, fn, tp (and n_rows) in one aggregation per group."""
-    y, p = F.col(label), F.col(predicted)
-    aggs = [F.count_if((y == 0) & (p == 0)).alias("tn"), F.count_if((y == 0) & (p == 1)).alias("fp"),
-            F.count_if((y == 1) & (p == 0)).alias("fn"), F.count_if((y == 1) & (p == 1)).alias("tp"),
-            F.count(F.lit(1)).alias("n_rows")]
+    aggs = [*_cells(F.col(label), F.col(predicted)), F.count(F.lit(1)).alias("n_rows")]
     return df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
 
 
+def _cells(y: F.Column, p: F.Column) -> list[F.Column]:
+    return [F.count_if((y == 0) & (p == 0)).alias("tn"), F.count_if((y == 0) & (p == 1)).alias("fp"),
+            F.count_if((y == 1) & (p == 0)).alias("fn"), F.count_if((y == 1) & (p == 1)).alias("tp")]
+
+
 def rate_columns(tn="tn", fp="fp", fn="fn", tp="tp") -> dict[str, F.Column]:
     tn, fp, fn, tp = F.col(tn), F.col(fp), F.col(fn), F.col(tp)
     return {
@@ -87,8 +89,11 @@ def roc_auc(df: DataFrame, label: str = "sepsis_icd", score: str = "score",
     one class present.
     """
     df, keys, out_keys = _with_group(df, groups)
-    counts = score_counts(df, label, score, keys)
-    run = running_sums(counts, keys, score, ["pos"], descending=True)
+    return _area(running_sums(score_counts(df, label, score, keys), keys, score, ["pos"]), keys, out_keys)
+
+
+def _area(run: DataFrame, keys: Sequence[str], out_keys: Sequence[str]) -> DataFrame:
+    """AUC from the positives and negatives of each score with the running sum of positives from the top."""
     above = F.col("cum_pos") - F.col("pos")
     summed = run.groupBy(*keys).agg(F.sum(F.col("neg") * (above + F.col("pos") / F.lit(2.0))).alias("_u"),
                                     F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -129,9 +134,7 @@ def rounded_metrics(df: DataFrame, label: str = "sepsis_icd", score: str = "scor
     cls = F.bround(F.col(score)).cast("bigint")
     y = F.col(label)
     base = df.where(y.isNotNull())
-    aggs = [F.count_if((y == 0) & (cls == 0)).alias("tn"), F.count_if((y == 0) & (cls == 1)).alias("fp"),
-            F.count_if((y == 1) & (cls == 0)).alias("fn"), F.count_if((y == 1) & (cls == 1)).alias("tp"),
-            F.count_if(~cls.isin(0, 1) | cls.isNull()).alias("n_out_of_range"),
+    aggs = [*_cells(y, cls), F.count_if(~cls.isin(0, 1) | cls.isNull()).alias("n_out_of_range"),
             F.count(F.lit(1)).alias("_all")]
     c = base.groupBy(*groups).agg(*aggs) if groups else base.agg(*aggs)
     rates = rate_columns()
@@ -143,14 +146,20 @@ def rounded_metrics(df: DataFrame, label: str = "sepsis_icd", score: str = "scor
 
 def compare_classifiers(scored: DataFrame, group: str, label: str = "sepsis_icd", score: str = "score",
                         predicted: str = "predicted", fired: str | None = "fired") -> DataFrame:
-    """Confusion counts, rates, AUC and (optionally) the no-rule-fired count per group."""
-    conf = confusion_counts(scored, label, predicted, [group])
-    if fired is not None:
-        nf = scored.groupBy(group).agg(F.count_if(~F.col(fired)).alias("no_rule_fired"))
-        conf = conf.join(nf, group)
+    """Confusion counts, rates, AUC and (optionally) the no-rule-fired count per group.
+
+    The rows are scored and counted once, by score and outcome; every figure comes from these counts.
+    """
+    silent = ~F.col(fired) if fired is not None else F.lit(False)
+    counts = materialize(scored.groupBy(group, score).agg(
+        *_cells(F.col(label), F.col(predicted)), F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(silent).alias("no_rule_fired"),
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")), "score_counts")
+    conf = counts.groupBy(group).agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp", "n_rows", "no_rule_fired")])
     rates = rate_columns()
-    auc = roc_auc(scored, label, score, [group])
-    out = conf.join(auc, group, "left")
+    ranked = running_sums(counts.where(F.col(score).isNotNull()).select(group, score, "pos", "neg"), [group], score,
+                          ["pos"], written=True)
+    out = conf.join(_area(ranked, [group], [group]), group, "left")
     cols = [group, F.col("n_rows").cast("bigint").alias("n_rows"), "tn", "fp", "fn", "tp",
             *[v.alias(k) for k, v in rates.items()], "auc"]
     if fired is not None:

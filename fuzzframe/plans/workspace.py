@@ -64,10 +64,14 @@ class Workspace:
         """Current observations with sirs, qsofa and the label present."""
         return drop_null_rows(self.latest, REQUIRED_OUTCOMES)
 
-    def prepared_observations(self, inputs: Sequence[str]) -> DataFrame:
-        """Outcome-complete observations whose null inputs become the exact column median."""
-        medians = fit_medians(self.outcome_observations, inputs)
-        return impute(self.outcome_observations, medians)
+    def prepared_observations(self, inputs: Sequence[str], required: Sequence[str] = REQUIRED_OUTCOMES) -> DataFrame:
+        """Current observations that have every ``required`` column; null inputs become the exact column median.
+
+        Only the key and these columns are written for the two passes.
+        """
+        columns = dict.fromkeys(["obs_id", *required, *inputs])
+        rows = materialize(drop_null_rows(self.latest_plan.select(*columns), required), "observation_inputs")
+        return impute(rows, fit_medians(rows, inputs))
 
     @cached_property
     def repair(self) -> RepairModel:
