@@ -1,7 +1,13 @@
-"""Conventional models on the entity table: logistic regression, forests, stacking, search, persistence."""
+"""Conventional models on the entity table: logistic regression, forests, stacking, search, persistence.
+
+Jobs with a holdout split the entities first.  Medians, scaling bounds, partitions
+and terms are then learned from the training rows alone and applied to both parts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +15,11 @@ from pyspark.sql import functions as F
 
 from fuzzframe.functions.columns import ratio_or_zero
 from fuzzframe.operators import metrics, models, sugeno
-from fuzzframe.operators.cleaning import minmax_bounds, minmax_scale
+from fuzzframe.operators.cleaning import fit_medians, impute, minmax_bounds, minmax_scale
 from fuzzframe.operators.sampling import fold_column, random_split, stratified_split
 from fuzzframe.plans.features import feature_table
-from fuzzframe.plans.sugeno import entity_model_input
 from fuzzframe.plans.workspace import Workspace
-from fuzzframe.schema import LABEL, SUGENO_ENTITY_INPUTS
+from fuzzframe.schema import LABEL, RANGE_FEATURE_INPUTS, SUGENO_ENTITY_INPUTS
 from fuzzframe.session import materialize, run_folder
 
 SEED = 42
@@ -30,17 +35,43 @@ def selected_inputs(ws: Workspace) -> DataFrame:
     return scaled.where(F.col(LABEL).isNotNull())
 
 
+def labelled_entities(ws: Workspace, inputs: Sequence[str]) -> DataFrame:
+    """Labelled entities with their raw inputs."""
+    return ws.entities.where(F.col(LABEL).isNotNull()).select("file_path", LABEL, *inputs)
+
+
+def training_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_test"))
+
+
+def fill_from_training(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Null inputs become the median of the training rows."""
+    return impute(rows, fit_medians(training_rows(rows), inputs))
+
+
+def scale_from_training(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Inputs scaled by the smallest and greatest value of the training rows."""
+    return minmax_scale(rows, minmax_bounds(training_rows(rows), inputs))
+
+
+def split_entities(ws: Workspace) -> DataFrame:
+    """Labelled entities with a stratified ``is_test`` flag and filled inputs; the split is written once."""
+    split = stratified_split(labelled_entities(ws, INPUTS), LABEL, "file_path", TEST_SHARE, SEED)
+    return fill_from_training(materialize(split, "model_inputs"), INPUTS)
+
+
 def split_inputs(ws: Workspace) -> DataFrame:
-    """The five-input table with a stratified ``is_test`` flag, written once for the passes that follow."""
-    return materialize(stratified_split(selected_inputs(ws), LABEL, "file_path", TEST_SHARE, SEED), "model_inputs")
+    """``split_entities`` with scaled inputs."""
+    return scale_from_training(split_entities(ws), INPUTS)
 
 
 def fuzzy_split(ws: Workspace) -> tuple[DataFrame, list[str]]:
     """The fuzzy feature table with an unstratified ``is_test`` flag and stratified training folds."""
-    table, cols = feature_table(ws)
-    split = random_split(table, "file_path", TEST_SHARE, SEED)
-    train = fold_column(split.where(~F.col("is_test")), LABEL, "file_path", FOLDS, SEED)
-    test = split.where(F.col("is_test")).withColumn("fold", F.lit(-1))
+    split = random_split(labelled_entities(ws, RANGE_FEATURE_INPUTS), "file_path", TEST_SHARE, SEED)
+    rows = fill_from_training(materialize(split, "model_inputs"), RANGE_FEATURE_INPUTS)
+    table, cols = feature_table(rows, training_rows(rows))
+    train = fold_column(training_rows(table), LABEL, "file_path", FOLDS, SEED)
+    test = table.where(F.col("is_test")).withColumn("fold", F.lit(-1))
     return materialize(train.unionByName(test), "fuzzy_features"), cols
 
 
@@ -170,17 +201,16 @@ def fuzzy_feature_model_selection(spark: SparkSession, base_dir: str, rounds: in
 
 
 def model_persist_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the stacked ensemble, save and reload it, and score every labelled entity with both copies."""
+    """Fit the stacked ensemble, save and reload it, and score the entities it has not seen with both copies."""
     train, test, cols = _fuzzy_parts(Workspace(spark, base_dir))
     fitted = models.stacked_ensemble(cols, LABEL, SEED).fit(train)
     path = run_folder(spark, "stacked_ensemble_model")
     fitted.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    everything = train.unionByName(test)
-    before = models.predictions(fitted, everything, ["file_path"], LABEL).select(
+    before = models.predictions(fitted, test, ["file_path"], LABEL).select(
         "file_path", LABEL, F.col("predicted").alias("predicted_before"),
         F.col("probability").alias("probability_before"))
-    after = models.predictions(reloaded, everything, ["file_path"], LABEL).select(
+    after = models.predictions(reloaded, test, ["file_path"], LABEL).select(
         "file_path", F.col("predicted").alias("predicted_after"), F.col("probability").alias("probability_after"))
     joined = before.join(after, "file_path")
     return joined.withColumn("same", (F.col("predicted_before") == F.col("predicted_after"))
@@ -190,16 +220,15 @@ def model_persist_reload(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sugeno model, logistic regression and random forest ranked by accuracy on one stratified holdout."""
     ws = Workspace(spark, base_dir)
-    data = _label_double(split_inputs(ws))
+    filled = split_entities(ws)
+    data = _label_double(scale_from_training(filled, INPUTS))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     lr = _pipeline_lr(train.count()).fit(train)
     rf = Pipeline(stages=[models.assembler(INPUTS, "features"), models.random_forest(LABEL)]).fit(train)
     preds = [models.predictions(lr, test, ["file_path"], LABEL).withColumn("model", F.lit("logistic_regression")),
              models.predictions(rf, test, ["file_path"], LABEL).withColumn("model", F.lit("random_forest"))]
-    prepared, _ = entity_model_input(ws)
-    split = data.select("file_path", "is_test")
-    sug = prepared.join(split, "file_path")
-    w, _ = sugeno.fit_least_squares(sug.where(~F.col("is_test")), sugeno.ENTITY_RULES, LABEL)
+    sug = sugeno.prepare(filled, sugeno.fit_gaussian_terms(training_rows(filled), INPUTS), sugeno.ENTITY_RULES)
+    w, _ = sugeno.fit_least_squares(training_rows(sug), sugeno.ENTITY_RULES, LABEL)
     score = sugeno.weighted_score(sugeno.ENTITY_RULES, w)
     preds.append(sug.where(F.col("is_test")).select(
         "file_path", F.col(LABEL).cast("int").alias(LABEL), score.alias("probability"),

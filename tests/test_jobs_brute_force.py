@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,41 @@ def test_holdout_metrics_are_consistent(spark, medium_dir):
     assert acc >= majority - 0.05
 
 
+def test_holdout_rows_do_not_change_what_is_learned(spark, small_dir):
+    ws = Workspace(spark, small_dir)
+    rows = models.labelled_entities(ws, SUGENO_ENTITY_INPUTS).withColumn("is_test", F.crc32("file_path") % 5 == 0)
+    changed = rows.withColumns({c: F.when(F.col("is_test"), F.lit(1e6)).otherwise(F.col(c)) for c in SUGENO_ENTITY_INPUTS})
+
+    def learned(df):
+        filled = models.fill_from_training(df, SUGENO_ENTITY_INPUTS)
+        scaled = models.training_rows(models.scale_from_training(filled, SUGENO_ENTITY_INPUTS))
+        degrees, _ = features.feature_table(filled, models.training_rows(filled))
+        return [t.orderBy("file_path").toPandas() for t in (scaled, models.training_rows(degrees))]
+
+    for before, after in zip(learned(rows), learned(changed)):
+        assert len(before) > 0
+        pd.testing.assert_frame_equal(before, after)
+
+
+def test_sugeno_model_scores_agree_with_its_metrics(spark, small_dir):
+    pdf = sugeno.sugeno_entity_model(spark, small_dir).toPandas()
+    assert set(pdf["model"]) == {"fixed_weights", "least_squares", "adam"}
+    assert not pdf.duplicated(["file_path", "model"]).any()
+    for _, part in pdf.groupby("model"):
+        right = (np.round(part["score"]) == part[LABEL]).mean()
+        assert math.isclose(part["accuracy_pct"].iloc[0], 100 * right, abs_tol=1e-9)
+    error = ((pdf["score"] - pdf[LABEL]) ** 2).groupby(pdf["model"]).mean()
+    assert error["least_squares"] <= error.min() + 1e-9
+
+
+def test_random_forest_and_leaderboard_use_one_holdout(spark, small_dir):
+    forest = models.random_forest_holdout(spark, small_dir).toPandas()
+    board = models.model_leaderboard(spark, small_dir).toPandas().set_index("model")
+    assert sorted(board["rank"]) == [1, 2, 3] and (board["n_test"] == len(forest)).all()
+    right = (forest[LABEL] == forest["predicted"]).mean()
+    assert math.isclose(board.loc["random_forest", "accuracy"], right, abs_tol=1e-12)
+
+
 @pytest.mark.parametrize("job", [ingest.entity_table, ingest.chart_rows_latest, profiles.box_stats,
                                  profiles.correlation_matrix, rules.entity_rule_base_comparison,
                                  rules.observation_rule_base_comparison, inbox.csv_inbox_ingest,
