@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuzzframe.functions.columns import pearson_from_moments
-from fuzzframe.operators.quantiles import exact_quantiles
+from fuzzframe.operators.quantiles import exact_quantiles, long_values
 from fuzzframe.operators.reshape import melt_row
 
 
@@ -222,18 +222,14 @@ def box_outliers(df: DataFrame, key: str, columns: Sequence[str], whisker: float
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
-                     accuracy: int = 10_000) -> DataFrame:
+                     accuracy: int = 1_000) -> DataFrame:
     """Count and approximate quantiles per column from one pass of fixed-size sketches.
 
     The rank error is at most ``n / accuracy``; columns without values give no row.
+    The sketches are merged by column, so no task gathers those of all columns.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n{i}"),
-                 F.percentile_approx(F.col(c).cast("double"), list(probs), accuracy).alias(f"q{i}")]
-    row = df.agg(*aggs)
-    items = [(c, [("n", F.col(f"n{i}").cast("bigint")), ("q", F.col(f"q{i}"))]) for i, c in enumerate(columns)]
-    return melt_row(row, items).where(F.col("n") > 0)
+    return long_values(df, columns).groupBy("measure").agg(
+        F.count("value").alias("n"), F.percentile_approx("value", list(probs), accuracy).alias("q"))
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:

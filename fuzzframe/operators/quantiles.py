@@ -12,8 +12,8 @@ aggregate rather than a very wide one:
 2. the wanted ranks form a small table (columns x probabilities x 2 rows),
    broadcast to the values; one ``groupBy(target)`` counts, per rank, the
    values below its bracket and inside it;
-3. a bracket holding at most ``max_fetch`` values is fetched and the rank read
-   off; a bracket whose values are all equal needs no fetch; a larger bracket
+3. a bracket holding at most its share of ``max_fetch`` values is fetched and
+   the rank read off; a bracket whose values are all equal needs no fetch; a larger one
    is cut into ``buckets`` equal-width buckets, counted per bucket, and
    narrowed to the bucket that holds the rank, and step 2 repeats.
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-MAX_FETCH = 20_000
+MAX_FETCH = 100_000
 BUCKETS = 1024
 MAX_PASSES = 30
 
@@ -74,7 +74,7 @@ def _resolve(values: DataFrame, targets: list[list], max_fetch: int,
                 nxt.append([c, k, -math.inf, math.inf])
             elif r["vlo"] == r["vhi"]:
                 result[(c, k)] = float(r["vlo"])
-            elif count <= max_fetch:
+            elif count * len(pending) <= max_fetch:
                 fetch.append(i)
             else:
                 narrow.append(i)

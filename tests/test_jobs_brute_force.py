@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pandas as pd
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 
 from fuzzframe.operators import sampling as ops
 from fuzzframe.operators import sugeno as sug
-from fuzzframe.plans import features, ingest, inbox, models, profiles, rules, sampling, sugeno
+from fuzzframe.plans import features, models, profiles, sampling, sugeno
 from fuzzframe.plans.workspace import Workspace
-from fuzzframe.schema import LABEL, SUGENO_ENTITY_INPUTS
+from fuzzframe.schema import LABEL, NUMERIC_COLUMNS, SUGENO_ENTITY_INPUTS
 
 
 def test_least_squares_fit_matches_numpy(spark, small_dir):
@@ -164,12 +163,13 @@ def test_random_forest_and_leaderboard_use_one_holdout(spark, small_dir):
     assert math.isclose(board.loc["random_forest", "accuracy"], right, abs_tol=1e-12)
 
 
-@pytest.mark.parametrize("job", [ingest.entity_table, ingest.chart_rows_latest, profiles.box_stats,
-                                 profiles.correlation_matrix, rules.entity_rule_base_comparison,
-                                 rules.observation_rule_base_comparison, inbox.csv_inbox_ingest,
-                                 inbox.csv_quarantine_report, features.fuzzy_feature_expand,
-                                 sugeno.sugeno_fixed_weight_scores],
-                         ids=lambda j: j.__name__)
-def test_jobs_run_on_odd_rows(spark, job):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert job(spark, odd).count() >= 0
+def test_approximate_quartiles_keep_their_rank_error(spark, medium_dir):
+    values = Workspace(spark, medium_dir).latest_plan.select(*NUMERIC_COLUMNS).toPandas()
+    medians = profiles.approx_column_medians(spark, medium_dir).toPandas().set_index("measure")["median_approx"]
+    boxes = profiles.approx_box_stats(spark, medium_dir).toPandas().set_index("measure")
+    assert set(medians.index) == set(boxes.index) == set(NUMERIC_COLUMNS)
+    for measure in NUMERIC_COLUMNS:
+        x = np.sort(values[measure].dropna().to_numpy(dtype=float))
+        for share, value in ((0.5, medians[measure]), (0.25, boxes.loc[measure, "q1"]), (0.75, boxes.loc[measure, "q3"])):
+            below, upto = np.searchsorted(x, value, "left"), np.searchsorted(x, value, "right")
+            assert below - 0.01 * len(x) - 1 <= share * len(x) <= upto + 0.01 * len(x) + 1

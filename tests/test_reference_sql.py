@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fuzzframe.plans import features, inbox, ingest, profiles, rules, selection, sugeno
-from tests.conftest import assert_same_rows, duck_query
+from tests.conftest import assert_same_rows, data_root, duck_query
 
 CASES = [
     (ingest.chart_rows_latest, ingest.CHART_ROWS_LATEST_SQL, ["obs_id"]),
@@ -78,3 +80,15 @@ FEATURES = [
 @pytest.mark.parametrize("job,sql,keys", FEATURES, ids=[c[0].__name__ for c in FEATURES])
 def test_feature_jobs_match_reference_sql(spark, medium_dir, job, sql, keys):
     assert_same_rows(job(spark, medium_dir), duck_query(medium_dir, sql), keys)
+
+
+ON_ODD_ROWS = {ingest.entity_table, ingest.chart_rows_latest, profiles.box_stats, profiles.correlation_matrix,
+               rules.entity_rule_base_comparison, rules.observation_rule_base_comparison, inbox.csv_inbox_ingest,
+               inbox.csv_quarantine_report, features.fuzzy_feature_expand, sugeno.sugeno_fixed_weight_scores}
+ODD = [c for c in CASES + MORE + FEATURES if c[0] in ON_ODD_ROWS]
+
+
+@pytest.mark.parametrize("job,sql,keys", ODD, ids=[c[0].__name__ for c in ODD])
+def test_job_matches_reference_sql_on_nulls_and_repeated_rows(spark, job, sql, keys):
+    odd = os.path.join(data_root(), "odd")
+    assert_same_rows(job(spark, odd), duck_query(odd, sql), keys)
