@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fuzzframe.operators.cleaning import RepairModel, drop_null_rows, fit_medians, fit_repair, impute
 from fuzzframe.operators.observations import entity_means, latest_observations
@@ -100,9 +99,6 @@ class Workspace:
             self._model_tables[key] = impute(self.entities.drop(*dropped), fills)
         return self._model_tables[key]
 
-    def cleaned_labelled(self) -> DataFrame:
-        return self.cleaned.where(F.col(LABEL).isNotNull())
-
 
 # Reference SQL (DuckDB dialect) for the shared stages, used by the tests to
 # check the Spark jobs against an independent engine.  Tables are views named

@@ -39,9 +39,8 @@ CLASSES = ["no_sepsis", "sepsis"]
 # Rows without any of these are dropped before rule scoring.
 REQUIRED_OUTCOMES = ["sirs", "qsofa", LABEL]
 
-# Inputs of the hand-set rule bases, by term set.
+# Inputs of the hand-set entity rule bases.
 ENTITY_RULE_INPUTS = ["heart_rate", "resp", "bicarbonate", "bp_systolic", "po2"]
-OBS_RULE_INPUTS = ["heart_rate", "resp", "bicarbonate", "bp_systolic"]
 
 # Inputs of the range-partition (fuzzy feature) workflow, bound by name.
 RANGE_FEATURE_INPUTS = ["resp", "heart_rate", "ph", "bp_systolic", "bicarbonate"]

@@ -1,17 +1,10 @@
-"""CSV files: sinks for exported tables and scans of per-entity CSV folders.
-
-Headers of per-entity files can order the same columns differently.  A single
-CSV scan would bind values by position and silently swap them, so
-``csv_union_scan`` reads each distinct header separately, with an explicit
-all-double schema in that header's order, and stacks the results by name.
-"""
+"""CSV tables: writing and reading them with a header line."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,38 +27,3 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str |
 
 def double_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.DoubleType(), True) for c in columns])
-
-
-def csv_union_scan(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Stack many header-bearing CSV files by column name, keeping every row and the source path.
-
-    Files are grouped by their header line (read with one distributed scan of
-    first lines); each group is scanned with its own schema, and the groups
-    are combined with ``unionByName``.  Columns a file lacks are NULL; columns
-    not in ``columns`` are dropped.
-    """
-    paths = list(paths)
-    if not paths:
-        return spark.createDataFrame([], double_schema(columns)).withColumn("file_path", F.lit(None).cast("string"))
-    # The header is the first line of a file's first split; ids grow in read order inside a task.
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
-        "value", F.monotonically_increasing_id().alias("_id"))
-    headers = (lines.where(F.col("block") == 0).groupBy("file_path")
-               .agg(F.min_by("value", "_id").alias("header")))
-    groups: dict[str, list[str]] = {}
-    for row in headers.collect():
-        groups.setdefault(row["header"].strip(), []).append(row["file_path"])
-    parts = []
-    for header, files in groups.items():
-        names = [h.strip() for h in header.split(",")]
-        schema = double_schema(names)
-        part = (spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(files)
-                .select("*", F.col("_metadata.file_path").alias("file_path")))
-        keep = [c for c in columns if c in names]
-        parts.append(part.select("file_path", *keep))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("file_path", *[F.col(c) if c in out.columns else F.lit(None).cast("double").alias(c)
-                                     for c in columns])
