@@ -58,16 +58,18 @@ class TokenIds(dict):
 
     Ids are little-endian unsigned 32-bit integers.  Between characters that aren't
     white space the tokenizers cut before every space, so the ids of a text are
-    those of its words in order.  Strings of special tokens that occur in a text are
-    ordinary text.
+    those of its words in order.  A text that holds the string of an added token,
+    such as an end mark, goes to the tokenizer whole, which gives that token's id.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.lowers = self.tokenizer.normalizer is not None
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content for t in added]
+        self.added_normal = [self.tokenizer.normalizer.normalize_str(t.content) for t in added if t.normalized] if self.lowers else []
         self.pieces = regex.compile(WORD_PIECES if self.lowers else BYTE_PIECES)
         self.letters, self.find = _byte_letters(), self.tokenizer.model.tokenize
         self.others: dict[str, bytes] = {}
@@ -77,6 +79,12 @@ class TokenIds(dict):
         return self.lowers and not text.isascii() and (
             "\u0130" in text or "\u03a3" in text or not unicodedata.is_normalized("NFC", text))
 
+    def _holds_added(self, text: str) -> bool:
+        """Whether the string of an added token occurs in ``text``, or in its normal form where the token asks for that."""
+        if any(t in text for t in self.added):
+            return True
+        return bool(self.added_normal) and any(t in self.tokenizer.normalizer.normalize_str(text) for t in self.added_normal)
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -114,6 +122,9 @@ class TokenIds(dict):
                 cache.clear()
         out = []
         for text in texts:
+            if text and self._holds_added(text):
+                out.append(self._whole(text))
+                continue
             first, *words = (text or "").split(" ")
             try:
                 if words and first[-1:].isspace():

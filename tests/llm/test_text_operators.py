@@ -32,11 +32,10 @@ def whole_ids(name, text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
-ODD = [None, "", " ", "one", "a  b", "tail ", " head\n\n x\t y", "don't DON'T x²5", "é é İs ΣΑΣ", "<|endoftext|> a",
+ODD = [None, "", " ", "one", "a  b", "tail ", " head\n\n x\t y", "don't DON'T x²5", "é é İs ΣΑΣ", "<|endoftext|> a", "b c<|endoftext|>d  <|startoftext|>", "<|ENDOFTEXT|> e",
        "a\x1cb \x1d c", "a  b", prose(1, 9000), prose(2, 30), prose(2, 30)]
 
 
