@@ -89,6 +89,32 @@ def test_lines_within_one_word_go(spark):
     assert line_dedup.remove_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_longer_lines_may_differ_by_more_words(spark):
+    draw, lines = random.Random(4), []
+    for n in range(60):
+        words = prose(100 + n // 6, 8 + 9 * (n // 6)).split()
+        for _ in range(draw.randint(0, len(words) // 5) if n % 6 else 0):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = draw.choice([[], ["new"], [f"w{draw.random()}"]])
+        lines.append(words)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    def close(a, b):
+        return a == b or min(len(a), len(b)) >= 8 and distance(a, b) <= min(len(a), len(b)) // 8
+
+    left = {r.doc_id for r in line_dedup.remove_repeated_lines(table(spark, map(" ".join, lines))).collect()}
+    near = {n: [m for m in range(n) if close(lines[m], lines[n])] for n in range(60)}
+    assert all(near[n] for n in range(60) if n not in left) and not any(m in left for n in left for m in near[n])
+    assert sum(distance(lines[n], lines[near[n][0]]) > 1 for n in range(60) if n not in left) > 5
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(5, 120).split()
     texts = [" ".join(base), " ".join(base), *[" ".join(base[:k] + ["new"] + base[k + 1:]) for k in range(3, 110, 9)],
