@@ -89,6 +89,13 @@ def test_lines_within_one_word_go(spark):
     assert line_dedup.remove_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_with_short_lines_go(spark):
+    body = f"{prose(40, 9)}\n{prose(41, 5)}"
+    texts = [f"Les.\n{body}\nThe end", f"Les.\n{body}\n\nThe end", f"Les.\n{body}\nNew", "Les.", f"Les.\n{prose(42, 6)}", f"{body}\nLes."]
+    left = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert left == {0: texts[0], 2: "Les.\nNew", 3: "Les.", 4: texts[4]}
+
+
 def test_longer_lines_may_differ_by_more_words(spark):
     draw, lines = random.Random(4), []
     for n in range(60):
