@@ -57,3 +57,10 @@ def pearson_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column, const
     """
     return (F.when((n < 2) | constant | (sxx <= 0) | (syy <= 0), null_double())
             .otherwise(sxy / F.sqrt(sxx * syy)))
+
+
+def hours_between(earlier: str, later: str) -> Column:
+    """Hours with fractions from one timestamp column to another, whatever the session's time zone; negative if they are swapped."""
+    gap = F.col(later) - F.col(earlier)
+    day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return day * 24 + hour + minute / 60 + second.cast("double") / 3600

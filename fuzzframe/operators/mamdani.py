@@ -210,6 +210,26 @@ def scores_long(df: DataFrame, keys: Sequence[str], bases: Sequence[RuleBase]) -
     return df.select(*keys, F.inline(F.array(*structs)))
 
 
+def rule_contributions(df: DataFrame, bases: Sequence[RuleBase], label: str, decimals: int = 9) -> DataFrame:
+    """One row per rule: rows where it fires, where none of its rule base is stronger, and where it is then right.
+
+    Rule strength columns must exist.  Tied rules all decide, so a rule stated twice gets equal
+    figures under both numbers.  ``right_share`` is null for a rule that never decides.
+    """
+    strength = {(b.name, r.rule_no): F.round(strength_name(b.name, r.rule_no), decimals) for b in bases for r in b.rules}
+    best = {b.name: strict_greatest([strength[b.name, r.rule_no] for r in b.rules]) for b in bases}
+    named = df.select(label, *[s.alias(strength_name(*k)) for k, s in strength.items()], *[s.alias(f"best__{b}") for b, s in best.items()])
+    cells = [F.struct(F.lit(b.name).alias("rule_base"), F.lit(r.rule_no).alias("rule_no"), F.lit(r.output).alias("output"),
+                      F.col(strength_name(b.name, r.rule_no)).alias("strength"), F.col(f"best__{b.name}").alias("best"))
+             for b in bases for r in b.rules]
+    fires = F.col("strength") > 0
+    decides = fires & (F.col("strength") == F.col("best"))
+    right = decides & (F.col(label) == (F.col("output") == "yes").cast("int"))
+    counts = named.select(label, F.inline(F.array(*cells))).groupBy("rule_base", "rule_no", "output").agg(
+        F.count_if(fires).alias("n_fired"), F.count_if(decides).alias("n_decisive"), F.count_if(right).alias("n_right"))
+    return counts.withColumn("right_share", F.try_divide("n_right", "n_decisive"))
+
+
 def membership_curves(fuzzy_terms: DataFrame) -> DataFrame:
     """Degree of every term at each integer point of its universe, straight from the terms table.
 

@@ -165,3 +165,26 @@ def compare_classifiers(scored: DataFrame, group: str, label: str = "sepsis_icd"
     if fired is not None:
         cols.append(F.col("no_rule_fired").cast("bigint").alias("no_rule_fired"))
     return out.select(*cols)
+
+
+def threshold_sweep(scored: DataFrame, group: str, names: Sequence[str], label: str = "sepsis_icd", score: str = "score",
+                    steps: int = 100) -> DataFrame:
+    """Confusion counts and rates of ``score >= step / steps`` for every name of ``group`` and step from 0.
+
+    Rows are counted once, by the last step that they reach.  Scores are compared as decimal
+    numbers of nine places, so that a score equal to a threshold reaches it.
+    """
+    reached = F.floor(F.col(score).cast("decimal(12,9)") * steps).cast("int").alias("reached")
+    counts = scored.groupBy(group, reached).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    grid = scored.sparkSession.createDataFrame([(n,) for n in names], f"{group} string").select(
+        group, F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("step"))
+    above = F.col("reached") >= F.col("step")
+
+    def total(side: str, taken: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(taken, F.col(side))), F.lit(0))
+
+    # At most steps + 1 rows per name on either side.
+    conf = grid.join(counts, group, "left").groupBy(group, "step").agg(
+        total("neg", ~above).alias("tn"), total("neg", above).alias("fp"), total("pos", ~above).alias("fn"), total("pos", above).alias("tp"))
+    return conf.select(group, "step", (F.col("step") / steps).alias("threshold"), "tn", "fp", "fn", "tp",
+                       *[v.alias(k) for k, v in rate_columns().items()])

@@ -21,6 +21,7 @@ from fuzzframe.plans.features import feature_table
 from fuzzframe.plans.workspace import Workspace
 from fuzzframe.schema import LABEL, RANGE_FEATURE_INPUTS, SUGENO_ENTITY_INPUTS
 from fuzzframe.session import materialize, run_folder
+from fuzzframe.sources import csv_lines
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -65,9 +66,15 @@ def split_inputs(ws: Workspace) -> DataFrame:
     return scale_from_training(split_entities(ws), INPUTS)
 
 
-def fuzzy_split(ws: Workspace) -> tuple[DataFrame, list[str]]:
-    """The fuzzy feature table with an unstratified ``is_test`` flag and stratified training folds."""
+def fuzzy_split(ws: Workspace, others: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """The fuzzy feature table with an unstratified ``is_test`` flag and stratified training folds.
+
+    ``others`` are unlabelled entities that get their features the same way, as further test rows.
+    """
     split = random_split(labelled_entities(ws, RANGE_FEATURE_INPUTS), "file_path", TEST_SHARE, SEED)
+    if others is not None:
+        split = split.unionByName(others.select("file_path", F.lit(None).cast("int").alias(LABEL), *RANGE_FEATURE_INPUTS,
+                                                F.lit(True).alias("is_test")))
     rows = fill_from_training(materialize(split, "model_inputs"), RANGE_FEATURE_INPUTS)
     table, cols = feature_table(rows, training_rows(rows))
     train = fold_column(training_rows(table), LABEL, "file_path", FOLDS, SEED)
@@ -113,11 +120,14 @@ def logistic_regression_holdout(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def random_forest_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A 100-tree random forest fitted on the training split; holdout predictions and metrics."""
+    """A 100-tree random forest fitted on the training split; holdout predictions, metrics and a report per class."""
     data = _label_double(split_inputs(Workspace(spark, base_dir)))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     model = Pipeline(stages=[models.assembler(INPUTS, "features"), models.random_forest(LABEL)]).fit(train)
-    return _with_metrics(models.predictions(model, test, ["file_path"], LABEL), "random_forest")
+    pred = models.predictions(model, test, ["file_path"], LABEL)
+    figures = [F.max(F.when(F.col("label") == k, F.col(c))).alias(f"{c}_{k}") for k in "01" for c in ("precision", "recall", "f1", "support")]
+    report = metrics.classification_report(pred).groupBy(F.lit("random_forest").alias("model")).agg(*figures)
+    return _with_metrics(pred, "random_forest").join(F.broadcast(report), "model")  # one row
 
 
 def _fuzzy_parts(ws: Workspace):
@@ -200,23 +210,55 @@ def fuzzy_feature_model_selection(spark: SparkSession, base_dir: str, rounds: in
         "features int, saved_to string")
 
 
-def model_persist_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the stacked ensemble, save and reload it, and score the entities it has not seen with both copies."""
-    train, test, cols = _fuzzy_parts(Workspace(spark, base_dir))
-    fitted = models.stacked_ensemble(cols, LABEL, SEED).fit(train)
-    path = run_folder(spark, "stacked_ensemble_model")
+def incoming_entities(ws: Workspace, inputs: Sequence[str]) -> DataFrame:
+    """One row per newly arrived file with parsed rows: their number and the mean of each input."""
+    parsed = csv_lines.typed_rows(csv_lines.parse_inbox(ws.table("csv_lines"), ws.table("patient_files")))
+    return parsed.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"), *[F.avg(c).alias(c) for c in inputs])
+
+
+def save_and_reload(spark: SparkSession, fitted: PipelineModel, job: str) -> PipelineModel:
+    """The model as it comes back from the shared folder."""
+    path = run_folder(spark, job)
     fitted.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    before = models.predictions(fitted, test, ["file_path"], LABEL).select(
-        "file_path", LABEL, F.col("predicted").alias("predicted_before"),
-        F.col("probability").alias("probability_before"))
-    after = models.predictions(reloaded, test, ["file_path"], LABEL).select(
+    return PipelineModel.load(path)
+
+
+def model_persist_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the stacked ensemble, save and reload it, and score newly arrived patient files with both copies."""
+    ws = Workspace(spark, base_dir)
+    data, cols = fuzzy_split(ws, incoming_entities(ws, RANGE_FEATURE_INPUTS))
+    arrived = data.where(F.col(LABEL).isNull())
+    fitted = models.stacked_ensemble(cols, LABEL, SEED).fit(_label_double(data.where(F.col("fold") >= 0)))
+    reloaded = save_and_reload(spark, fitted, "stacked_ensemble_model")
+    before = models.predictions(fitted, arrived, ["file_path"], LABEL).select(
+        "file_path", F.col("predicted").alias("predicted_before"), F.col("probability").alias("probability_before"))
+    after = models.predictions(reloaded, arrived, ["file_path"], LABEL).select(
         "file_path", F.col("predicted").alias("predicted_after"), F.col("probability").alias("probability_after"))
     joined = before.join(after, "file_path")
     return joined.withColumn("same", (F.col("predicted_before") == F.col("predicted_after"))
                              & (F.abs(F.col("probability_before") - F.col("probability_after")) < 1e-12))
 
 
+def fit_patient_model(ws: Workspace) -> PipelineModel:
+    """The logistic regression of ``logistic_regression_fit`` as one model that takes raw entity means."""
+    prepare = models.filled_and_scaled(fit_medians(ws.entities, INPUTS), minmax_bounds(ws.entities, INPUTS))
+    rows = materialize(_label_double(labelled_entities(ws, INPUTS)), "lr_rows")
+    assemble = models.assembler([f"scaled__{c}" for c in INPUTS], "features")
+    return Pipeline(stages=[prepare, assemble, models.logistic_regression(rows.count(), LABEL)]).fit(rows)
+
+
+def inbox_patient_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score newly arrived patient files with the saved logistic model of the patients already loaded.
+
+    Medians and scaling bounds are saved with the model, so a file's score depends on no other new file.
+    """
+    ws = Workspace(spark, base_dir)
+    model = save_and_reload(spark, fit_patient_model(ws), "patient_model")
+    probability = vector_to_array("probability")[1]
+    return model.transform(incoming_entities(ws, INPUTS)).select(
+        "file_path", "n_rows", probability.alias("probability"), (probability > 0.5).cast("int").alias("predicted"))
+
+
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sugeno model, logistic regression and random forest ranked by accuracy on one stratified holdout."""
     ws = Workspace(spark, base_dir)

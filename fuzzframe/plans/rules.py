@@ -35,10 +35,10 @@ def scored_entities(ws: Workspace, names=None) -> tuple[DataFrame, list, list]:
     return mamdani.score_table(prepared, terms, bases), terms, bases
 
 
-def scored_observations(ws: Workspace, names=None) -> tuple[DataFrame, list, list]:
-    """Prepared observations scored by the chosen observation rule bases."""
+def scored_observations(ws: Workspace, names=None, keys=()) -> tuple[DataFrame, list, list]:
+    """Prepared observations, with their ``keys``, scored by the chosen observation rule bases."""
     terms, bases = _config(ws, OBS_SET, names)
-    prepared = ws.prepared_observations(_inputs(terms))
+    prepared = ws.prepared_observations(_inputs(terms), keys=keys)
     return mamdani.score_table(prepared, terms, bases), terms, bases
 
 
@@ -130,6 +130,24 @@ def observation_rule_base_comparison(spark: SparkSession, base_dir: str) -> Data
     return _compare(scored, ["obs_id", LABEL], bases)
 
 
+def rule_contribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every rule of the entity and observation rule bases: how often it fires, decides, and is then right."""
+    ws = Workspace(spark, base_dir)
+    entities, _, entity_bases = scored_entities(ws)
+    observations, _, obs_bases = scored_observations(ws)
+    return mamdani.rule_contributions(entities, entity_bases, LABEL).unionByName(
+        mamdani.rule_contributions(observations, obs_bases, LABEL))
+
+
+def rule_base_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics of every entity and observation rule base at each score threshold from 0 to 1 in steps of 0.01."""
+    ws = Workspace(spark, base_dir)
+    entities, _, entity_bases = scored_entities(ws)
+    observations, _, obs_bases = scored_observations(ws)
+    scores = mamdani.scores_long(entities, [LABEL], entity_bases).unionByName(mamdani.scores_long(observations, [LABEL], obs_bases))
+    return metrics.threshold_sweep(scores, "rule_base", [b.name for b in entity_bases + obs_bases], LABEL)
+
+
 def balanced_sample_rule_experiment(spark: SparkSession, base_dir: str, k: int = 225, seed: int = 42) -> DataFrame:
     """Sample k files per class, score their entity means with entity_2 and report the metrics.
 
@@ -287,3 +305,36 @@ def _comparison_sql(scored_sql: str, key: str) -> str:
 
 ENTITY_RULE_BASE_COMPARISON_SQL = _comparison_sql(_ENTITY_SCORED, "file_path")
 OBSERVATION_RULE_BASE_COMPARISON_SQL = _comparison_sql(_OBS_SCORED, "obs_id")
+
+
+OBSERVATIONS_SCORED_SQL = _OBS_SCORED
+
+
+def _both_sql(entity: str, observation: str) -> str:
+    """Two queries over the entity and the observation scores, each with its own intermediate tables."""
+    return f"SELECT * FROM ({_ENTITY_SCORED} {entity}) UNION ALL SELECT * FROM ({_OBS_SCORED} {observation})"
+
+
+def _contribution_sql(key: str) -> str:
+    return (f", f AS (SELECT {key}, rule_base, rule_no, output, round(strength, 9) AS s, "
+            f"max(round(strength, 9)) OVER (PARTITION BY {key}, rule_base) AS best FROM rs), "
+            f"r AS (SELECT f.rule_base, CAST(f.rule_no AS INTEGER) AS rule_no, f.output, count(*) FILTER (WHERE s > 0) AS n_fired, "
+            f"count(*) FILTER (WHERE s > 0 AND s = best) AS n_decisive, count(*) FILTER (WHERE s > 0 AND s = best AND "
+            f"p.{LABEL} = CASE output WHEN 'yes' THEN 1 ELSE 0 END) AS n_right FROM f JOIN prepared p ON f.{key} = p.{key} GROUP BY ALL) "
+            "SELECT *, CASE WHEN n_decisive > 0 THEN n_right / n_decisive END AS right_share FROM r")
+
+
+RULE_CONTRIBUTION_REPORT_SQL = _both_sql(_contribution_sql("file_path"), _contribution_sql("obs_id"))
+
+
+def _sweep_sql(key: str) -> str:
+    count = ", ".join(f"count(*) FILTER (WHERE p.{LABEL} = {y} AND CAST(s.score AS DECIMAL(12, 9)) {sign} CAST(k.step AS DECIMAL(12, 9)) / 100) AS {name}"
+                      for name, y, sign in (("tn", 0, "<"), ("fp", 0, ">="), ("fn", 1, "<"), ("tp", 1, ">=")))
+    return (f", c AS (SELECT s.rule_base, CAST(k.step AS INTEGER) AS step, k.step / 100 AS threshold, {count} "
+            f"FROM scored s JOIN prepared p ON s.{key} = p.{key}, range(101) k(step) GROUP BY ALL) SELECT *, "
+            + ", ".join([f"{_rate('tp', 'tp + fn')} AS tpr", f"{_rate('fp', 'fp + tn')} AS fpr", f"{_rate('tn', 'tn + fp')} AS tnr",
+                         f"{_rate('fn', 'fn + tp')} AS fnr", f"{_rate('tp + tn', 'tp + tn + fp + fn')} AS accuracy",
+                         f"{_rate('tp', 'tp + fp')} AS precision", f"{_rate('2 * tp', '2 * tp + fp + fn')} AS f1"]) + " FROM c")
+
+
+RULE_BASE_THRESHOLD_SWEEP_SQL = _both_sql(_sweep_sql("file_path"), _sweep_sql("obs_id"))

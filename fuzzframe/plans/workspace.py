@@ -63,12 +63,13 @@ class Workspace:
         """Current observations with sirs, qsofa and the label present."""
         return drop_null_rows(self.latest, REQUIRED_OUTCOMES)
 
-    def prepared_observations(self, inputs: Sequence[str], required: Sequence[str] = REQUIRED_OUTCOMES) -> DataFrame:
+    def prepared_observations(self, inputs: Sequence[str], required: Sequence[str] = REQUIRED_OUTCOMES,
+                              keys: Sequence[str] = ()) -> DataFrame:
         """Current observations that have every ``required`` column; null inputs become the exact column median.
 
-        Only the key and these columns are written for the two passes.
+        Only ``obs_id``, the other ``keys`` and these columns are written for the two passes.
         """
-        columns = dict.fromkeys(["obs_id", *required, *inputs])
+        columns = dict.fromkeys(["obs_id", *keys, *required, *inputs])
         rows = materialize(drop_null_rows(self.latest_plan.select(*columns), required), "observation_inputs")
         return impute(rows, fit_medians(rows, inputs))
 

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,6 +62,8 @@ def _norm(v):
         v = v.item()
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
+    if type(v) is datetime.date:  # DuckDB's data frames hold dates as timestamps
+        v = datetime.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -37,14 +37,13 @@ def test_adam_uses_one_batch_rule_at_every_size(spark, rows):
     phi = F.rand(3)
     df = materialize(spark.range(rows).select(F.col("id").cast("string").alias("key"), (F.rand(4) > 0.5).cast("double").alias("sepsis_icd"),
                                               phi.alias(f"phi__{rules[0].rule_no}"), (1 - phi).alias(f"phi__{rules[1].rule_no}")), "adam_test")
-    batched, used, losses, final = train_by_adam(df, rules, "key", epochs=2)
+    celled, dealt, used, losses, final = train_by_adam(df, rules, "key", epochs=2)
     assert len(used) == 2 * 47
-    pdf = batched.toPandas()
+    pdf = celled.toPandas()
     expected = 0.0
-    for (epoch, batch), part in pdf.groupby(["epoch", "batch"]):
-        if epoch == 1:
-            x = part[[f"phi__{r.rule_no}" for r in rules]].to_numpy()
-            expected += np.mean((x @ used[epoch, batch] - part["sepsis_icd"]) ** 2)
+    for batch, part in pdf.groupby(dealt[0][pdf["cell"]]):
+        x = part[[f"phi__{r.rule_no}" for r in rules]].to_numpy()
+        expected += np.mean((x @ used[1, batch] - part["sepsis_icd"]) ** 2)
     assert losses[0] == pytest.approx(expected) and len(final) == 2
 
 

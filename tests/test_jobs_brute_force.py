@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fuzzframe.operators import sampling as ops
 from fuzzframe.operators import sugeno as sug
-from fuzzframe.plans import features, models, profiles, sampling, sugeno
+from fuzzframe.plans import features, models, observations, profiles, sampling, sugeno
 from fuzzframe.plans.workspace import Workspace
 from fuzzframe.schema import LABEL, NUMERIC_COLUMNS, SUGENO_ENTITY_INPUTS
 
@@ -30,8 +30,8 @@ def test_least_squares_fit_matches_numpy(spark, small_dir):
     assert math.isclose(got["mse"].iloc[0], float(np.mean((fitted - y) ** 2)), abs_tol=1e-8)
 
 
-def _newton_logistic(x, y, iters=100):
-    """Minimise 0.5 |w|^2 + sum log loss, intercept unpenalised, by Newton's method."""
+def _newton_logistic(x, y, iters=100, others=None):
+    """Probabilities, of ``others`` if given, that minimise 0.5 |w|^2 + sum log loss, intercept unpenalised, by Newton's method."""
     xb = np.hstack([x, np.ones((len(x), 1))])
     theta = np.zeros(xb.shape[1])
     penalty = np.eye(xb.shape[1])
@@ -44,6 +44,8 @@ def _newton_logistic(x, y, iters=100):
         theta -= step
         if np.max(np.abs(step)) < 1e-12:
             break
+    if others is not None:
+        xb = np.hstack([others, np.ones((len(others), 1))])
     return 1.0 / (1.0 + np.exp(-xb @ theta))
 
 
@@ -144,6 +146,61 @@ def test_holdout_rows_do_not_change_what_is_learned(spark, small_dir):
         pd.testing.assert_frame_equal(before, after)
 
 
+def test_new_files_are_scored_by_the_saved_model_alone(spark, small_dir):
+    got = models.inbox_patient_scoring(spark, small_dir).toPandas().set_index("file_path")
+    ws = Workspace(spark, small_dir)
+    arrived = models.incoming_entities(ws, SUGENO_ENTITY_INPUTS)
+    entities = ws.entities.toPandas()
+    known = entities[entities[LABEL].notna()]
+    medians, lo, hi = (getattr(entities[SUGENO_ENTITY_INPUTS], f)() for f in ("median", "min", "max"))
+    rows = arrived.toPandas().set_index("file_path")
+    x = (pd.concat([known[SUGENO_ENTITY_INPUTS], rows[SUGENO_ENTITY_INPUTS]]).fillna(medians) - lo) / (hi - lo)
+    assert list(rows.index.sort_values()) == list(got.index.sort_values()) and (rows.n_rows == got.n_rows[rows.index]).all()
+    prob = _newton_logistic(x[:len(known)].to_numpy(), known[LABEL].to_numpy(dtype=float), others=x[len(known):].to_numpy())
+    np.testing.assert_allclose(got.probability[rows.index], prob, atol=1e-4)
+    # A file scored without the others gets the same score.
+    one = models.fit_patient_model(ws).transform(arrived.where(F.col("file_path") == rows.index[0])).first()
+    assert math.isclose(one.probability[1], got.probability[rows.index[0]], abs_tol=1e-9)
+
+
+def test_adam_over_dealt_cells_matches_row_level_adam(spark, small_dir):
+    prepared, _ = sugeno.entity_model_input(Workspace(spark, small_dir))
+    labelled = prepared.where(F.col(LABEL).isNotNull())
+    rows, dealt, _, losses, final = sugeno.train_by_adam(labelled, sug.ENTITY_RULES, "file_path", epochs=3, batches=5)
+    pdf = rows.toPandas()
+    x, y, cell = pdf[[f"phi__{r.rule_no}" for r in sug.ENTITY_RULES]].to_numpy(), pdf[LABEL].to_numpy(dtype=float), pdf.cell.to_numpy()
+    assert all(np.bincount(batch_of).tolist() == [sugeno.CELLS_PER_BATCH] * 5 for batch_of in dealt)
+    state = sug.AdamState(np.random.default_rng(sugeno.SEED).standard_normal(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1]))
+    for epoch in range(3):
+        loss = 0.0
+        for batch in range(5):
+            own = dealt[epoch][cell] == batch
+            error = x[own] @ state.w - y[own]
+            loss += np.mean(error ** 2)
+            sug.adam_step(state, 2 * x[own].T @ error / own.sum(), sugeno.LEARNING_RATE)
+        assert math.isclose(loss, losses[epoch], rel_tol=1e-9)
+    np.testing.assert_allclose(final, state.w, atol=1e-9)
+
+
+def test_training_history_metrics_match_the_rows(spark, small_dir):
+    prepared, _ = sugeno.entity_model_input(Workspace(spark, small_dir))
+    labelled = prepared.where(F.col(LABEL).isNotNull())
+    history = sugeno.training_history(spark, labelled, sug.ENTITY_RULES, "file_path", epochs=2, batches=4).toPandas().set_index("epoch")
+    rows, dealt, used, _, _ = sugeno.train_by_adam(labelled, sug.ENTITY_RULES, "file_path", epochs=2, batches=4)
+    pdf = rows.toPandas()
+    x = pdf[[f"phi__{r.rule_no}" for r in sug.ENTITY_RULES]].to_numpy()
+    for epoch in (1, 2):
+        weights = np.stack([used[epoch, b] for b in dealt[epoch - 1][pdf.cell]])
+        right = np.round((x * weights).sum(axis=1)) == pdf[LABEL]
+        assert math.isclose(history.accuracy_pct[epoch], 100 * right.mean(), abs_tol=1e-9)
+
+
+def test_gaps_are_filled_across_time_ranges(spark, small_dir):
+    whole = observations.carried_forward_observations(spark, small_dir)
+    cut = observations.carried_forward_observations(spark, small_dir, rows_per_range=15)
+    assert whole.count() == cut.count() and whole.exceptAll(cut).isEmpty()
+
+
 def test_sugeno_model_scores_agree_with_its_metrics(spark, small_dir):
     pdf = sugeno.sugeno_entity_model(spark, small_dir).toPandas()
     assert set(pdf["model"]) == {"fixed_weights", "least_squares", "adam"}
@@ -160,6 +217,8 @@ def test_random_forest_and_leaderboard_use_one_holdout(spark, small_dir):
     board = models.model_leaderboard(spark, small_dir).toPandas().set_index("model")
     assert sorted(board["rank"]) == [1, 2, 3] and (board["n_test"] == len(forest)).all()
     right = (forest[LABEL] == forest["predicted"]).mean()
+    of_class = forest[forest[LABEL] == 1]
+    assert forest.support_1[0] == len(of_class) and math.isclose(forest.recall_1[0], of_class["predicted"].mean(), abs_tol=1e-12)
     assert math.isclose(board.loc["random_forest", "accuracy"], right, abs_tol=1e-12)
 
 

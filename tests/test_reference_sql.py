@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fuzzframe.plans import features, inbox, ingest, profiles, rules, selection, sugeno
+from fuzzframe.plans import features, inbox, ingest, observations, profiles, rules, selection, sugeno
 from tests.conftest import assert_same_rows, data_root, duck_query
 
 CASES = [
@@ -82,6 +82,23 @@ def test_feature_jobs_match_reference_sql(spark, medium_dir, job, sql, keys):
     assert_same_rows(job(spark, medium_dir), duck_query(medium_dir, sql), keys)
 
 
+OVER_TIME = [
+    (observations.carried_forward_observations, observations.CARRIED_FORWARD_OBSERVATIONS_SQL, ["obs_id"]),
+    (observations.alert_lead_time, observations.ALERT_LEAD_TIME_SQL, ["file_path"]),
+    (observations.late_arrival_profile, observations.LATE_ARRIVAL_PROFILE_SQL, ["file_path", "month"]),
+    (observations.entity_measure_drift, observations.ENTITY_MEASURE_DRIFT_SQL, ["measure", "month"]),
+    (rules.rule_contribution_report, rules.RULE_CONTRIBUTION_REPORT_SQL, ["rule_base", "rule_no"]),
+    (rules.rule_base_threshold_sweep, rules.RULE_BASE_THRESHOLD_SWEEP_SQL, ["rule_base", "step"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,keys", OVER_TIME, ids=[c[0].__name__ for c in OVER_TIME])
+def test_jobs_over_time_match_reference_sql(spark, folder, job, sql, keys):
+    base_dir = os.path.join(data_root(), folder)
+    assert_same_rows(job(spark, base_dir), duck_query(base_dir, sql), keys)
+
+
 ON_ODD_ROWS = {ingest.entity_table, ingest.chart_rows_latest, profiles.box_stats, profiles.correlation_matrix,
                rules.entity_rule_base_comparison, rules.observation_rule_base_comparison, inbox.csv_inbox_ingest,
                inbox.csv_quarantine_report, features.fuzzy_feature_expand, sugeno.sugeno_fixed_weight_scores}
