@@ -122,6 +122,23 @@ def test_longer_lines_may_differ_by_more_words(spark):
     assert sum(distance(lines[n], lines[near[n][0]]) > 1 for n in range(60) if n not in left) > 5
 
 
+def test_close_lines_share_a_key():
+    draw, met = random.Random(6), {True: [], False: []}
+    for _ in range(3000):
+        size = draw.randint(8, 90)
+        a = [draw.randrange(2**60) for _ in range(size)]
+        b = list(a)
+        edits = draw.randint(1, max(1, size // 8))
+        for _ in range(edits):
+            at = draw.randrange(len(b))
+            b[at:at + draw.randint(0, 1)] = draw.choice([[], [draw.randrange(2**60)]])
+        if len(b) < 8 or edits > max(1, min(len(a), len(b)) // 8):
+            continue
+        keys, owner = line_dedup.line_keys(np.array(a + b, np.uint64), np.array([len(a), len(b)]))
+        met[min(len(a), len(b)) < 16].append(bool(set(keys[owner == 0]) & set(keys[owner == 1])))
+    assert all(met[True]) and np.mean(met[False]) > 0.93
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(5, 120).split()
     texts = [" ".join(base), " ".join(base), *[" ".join(base[:k] + ["new"] + base[k + 1:]) for k in range(3, 110, 9)],
@@ -140,6 +157,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert ngram_join.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_another_text_under_the_same_id_stays(spark):
+    rows = [(1, prose(50, 40)), (1, prose(51, 40)), (1, prose(51, 40)), (2, prose(50, 40)), (None, "x"), (None, "x")]
+    kept = ngram_join.keep_first_of_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, prose(50, 40)), (1, prose(51, 40)), (0, "x"), (0, "x")])
+
+
 def test_fingerprints_follow_the_text(spark):
     texts = [f"the {prose(7, 6)} of {prose(8, 5)} and " * 3, None, prose(9, 40), prose(9, 40), "x", ""]
     rows = sorted(spot_signatures.edited_fingerprints(table(spark, texts)).collect(), key=lambda r: r.doc_id)
