@@ -4,8 +4,9 @@ Every source gets a word budget.  Whole epochs of the source come first; the
 rest of the budget is drawn by the exponential keys of Efraimidis and Spirakis:
 each document draws ``-ln(u) / quality``, and documents are taken in ascending
 order of their keys until their words fill the budget.  Documents of higher
-quality so tend to come first.  The document at the edge gives only the words
-that still fit, so that every source meets its budget.
+quality so tend to come first.  The document at the edge counts with the words
+that still fit, so that every source meets its budget.  Where texts are written, it is
+taken whole or left out, whichever comes nearer to the budget.
 """
 
 from __future__ import annotations
@@ -89,20 +90,18 @@ def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(marks, "doc_id", "left").fillna(1.0, ["quality_weight"])
 
 
-def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row for each whole copy, and one for a document that is cut.
+def mixed_documents(docs: DataFrame, quality: Column) -> DataFrame:
+    """The mix itself: each document as often as it is taken, whole and with all its columns.
 
-    A cut text has its first words, separated by single spaces.  Documents without words are left out.
+    ``docs`` has ``doc_id``, ``text`` and ``source``; ``quality`` is the weight of a row, positive or null (counts as 1).
+    Documents without words are left out, a null source is a source of its own, and repeated rows each count.
+    An empty table gives no rows.
     """
-    sized = with_quality(docs.withColumn("_size", word_count(F.col("text"))), labels)
-    taken = mix_sources(sized, "doc_id", "source", "_size", "quality_weight")
-    whole = F.col("epochs") + (F.col("extra") == F.col("_size")).cast("int")
-    cut = (F.col("extra") > 0) & (F.col("extra") < F.col("_size"))
-    copies = F.concat(F.array_repeat(F.lit(False), whole), F.array_repeat(F.lit(True), cut.cast("int")))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    first = F.array_join(F.slice(words, F.lit(1), F.col("extra").cast("int")), " ")
-    return (taken.where("_size > 0").withColumn("_cut", F.explode(copies))
-            .withColumn("text", F.when(F.col("_cut"), first).otherwise(F.col("text"))).select(*docs.columns))
+    # The row travels as one column, so that its names can't clash with those of the mix.
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"), quality.alias("quality"))
+    taken = mix_sources(materialize(sized, "sized_documents"), "doc_id", "source", "size", "quality")
+    copies = F.col("epochs") + (2 * F.col("extra") >= F.col("size")).cast("int")
+    return taken.where("size > 0").select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

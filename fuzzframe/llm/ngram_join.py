@@ -213,10 +213,11 @@ def _checked_links(docs: DataFrame, members: DataFrame, similarity: float, ngram
 def keep_first_of_class(docs: DataFrame, **options: object) -> DataFrame:
     """The documents without near duplicates of earlier ones: of each class only the row with the least id stays.
 
-    A repeated row is a copy and goes too.  Rows with a null id and all columns stay as they are.
+    A row that repeats an id and its text is a copy and goes too; another text under that id stays.
+    Rows with a null id and all columns stay as they are.
     """
     kept = near_duplicates(docs, **options).where("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    first = docs.join(materialize(kept, "kept_ids"), F.col("doc_id") == F.col("_kept")).drop("_kept").dropDuplicates(["doc_id"])
+    first = docs.join(materialize(kept, "kept_ids"), F.col("doc_id") == F.col("_kept")).drop("_kept").dropDuplicates(["doc_id", "text"])
     return first.unionByName(docs.where("doc_id is null"))
 
 

@@ -39,13 +39,19 @@ def test_sources_meet_their_targets(spark):
     assert abs(per.target.sum() - 1.5 * per["size"].sum()) < 1e-6
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
-    docs = spark.createDataFrame([(n, "w " * (n % 7 + 1), "s" + str(n % 2)) for n in range(60)] + [(60, None, "s0")], "doc_id long, text string, source string")
-    labels = spark.createDataFrame([(1, 1), (1, 0), (2, None)], "doc_id long, quality int")
-    words = mixing.word_count(F.col("text"))
-    total = docs.agg(F.sum(words)).first()[0]
-    mixed = mixing.mixed_documents(docs, labels)
-    assert mixed.columns == docs.columns and abs(mixed.agg(F.sum(words)).first()[0] - 1.5 * total) <= 2
+def test_mixed_documents_are_whole_and_meet_the_targets(spark):
+    rows = [(n, "w\n" * (n % 7 + 1), "s" + str(n % 2), "x", n) for n in range(60)] + [(60, None, "s0", "x", 60), (None, "w w", None, "x", 61)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string, quality_weight int")  # names used by the mix
+    mixed = mixing.mixed_documents(docs, F.when(F.col("doc_id") > 5, F.lit(0.5)))
+    assert mixed.columns == docs.columns
+    taken = [tuple(r) for r in mixed.collect()]
+    assert set(taken) <= set(rows) and max(map(taken.count, taken)) <= 2
+    words = {s: sum(len((r[1] or "").split()) for r in rows if r[2] == s) for s in ("s0", "s1", None)}
+    targets = {r.source: r.target for r in mixing.source_targets(docs.withColumn("n", mixing.word_count(F.col("text"))), "source", "n").collect()}
+    assert set(words) == set(targets)
+    for source, target in targets.items():
+        assert abs(sum(len(r[1].split()) for r in taken if r[2] == source) - target) <= 3.5 + 1  # half the longest text
+    assert mixing.mixed_documents(docs.limit(0), F.lit(1.0)).count() == 0
 
 
 def test_vector_search_matches_brute_force(spark):
