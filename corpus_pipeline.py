@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, base_dir)`` and returns the documents that it
 keeps; the last returns the pieces of the packed sequences.  ``run`` writes every
 stage's result under ``spark.checkpoint.dir`` and reads it again for the next.
+
+Documents without text, empty ones and those with a null id pass the first three stages as
+any other: the classifier scores them, and the others find nothing to compare.  Mixing leaves
+documents without words out.  Repeated rows are copies of each other.  An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -37,8 +41,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat and draw documents so that the sources come to their target weights."""
-    return mixed_documents(docs, read_table(spark, base_dir, "labels"))
+    """Repeat and draw documents so that the sources come to their target weights; good ones are likelier to be drawn."""
+    weights = fit_quality(docs, read_table(spark, base_dir, "labels"))
+    return mixed_documents(docs, F.lit(0.5) + quality_score(weights, F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
