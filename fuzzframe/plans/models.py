@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from fuzzframe.functions.columns import ratio_or_zero
 from fuzzframe.operators import metrics, models, sugeno
+from fuzzframe.operators import model_search as model_search_ops
 from fuzzframe.operators.cleaning import fit_medians, impute, minmax_bounds, minmax_scale
 from fuzzframe.operators.sampling import fold_column, random_split, stratified_split
+from fuzzframe.operators.tree_ensembles import NO_FOLD, TreeSettings, grow_ensembles, pack_rows
 from fuzzframe.plans.features import feature_table
 from fuzzframe.plans.workspace import Workspace
 from fuzzframe.schema import LABEL, RANGE_FEATURE_INPUTS, SUGENO_ENTITY_INPUTS
@@ -155,59 +157,65 @@ def stacking_features(spark: SparkSession, base_dir: str) -> DataFrame:
                       probs[0].alias("stack_probability_0"), probs[1].alias("stack_probability_1"))
 
 
+def _train_and_score(train: DataFrame, test: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
+    """Extremely randomized trees grown on ``train``; predictions and metrics for ``test``."""
+    blocks = materialize(pack_rows(train, "file_path", cols, LABEL), "packed_rows")
+    forest = model_search_ops.TreeEnsemble(grow_ensembles(blocks, len(cols), [(TreeSettings(), NO_FOLD)], SEED)[0])
+    scored = model_search_ops.with_probability(test, forest, cols)
+    return _with_metrics(scored.select("file_path", F.col(LABEL).cast("int").alias(LABEL), "probability", "predicted"), name)
+
+
 def randomized_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Randomized trees on the fuzzy features fitted on the training rows; holdout predictions and metrics."""
-    train, test, cols = _fuzzy_parts(Workspace(spark, base_dir))
-    model = Pipeline(stages=[*models.scaled_stages(cols), models.randomized_trees(LABEL)]).fit(train)
-    return _with_metrics(models.predictions(model, test, ["file_path"], LABEL), "randomized_trees")
+    """Extremely randomized trees on the fuzzy features fitted on the training rows; holdout predictions and metrics."""
+    return _train_and_score(*_fuzzy_parts(Workspace(spark, base_dir)), "randomized_trees")
 
 
 def stacked_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Neural classifier stacked into randomized trees under one seed; holdout predictions and metrics."""
+    """Neural classifier stacked into extremely randomized trees under one seed; holdout predictions and metrics."""
     train, test, cols = _fuzzy_parts(Workspace(spark, base_dir))
-    model = models.stacked_ensemble(cols, LABEL, SEED).fit(train)
-    return _with_metrics(models.predictions(model, test, ["file_path"], LABEL), "stacked_ensemble")
+    stages = [*models.scaled_stages(cols), *models.stacking_stages(len(cols), LABEL, SEED)]
+    stacked = Pipeline(stages=stages).fit(train).transform(train.unionByName(test))
+    names = [f"stacked_{n}" for n in range(len(cols) + 3)]  # the class and both class probabilities are added
+    values = vector_to_array("stacked_features")
+    rows = materialize(stacked.select("file_path", LABEL, "fold", *[values[n].alias(c) for n, c in enumerate(names)]), "stacked_rows")
+    return _train_and_score(rows.where("fold >= 0"), rows.where("fold < 0"), names, "stacked_ensemble")
 
 
 def cross_validated_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean accuracy of the stacked ensemble over five stratified folds of the training rows."""
+    """Mean accuracy of the extremely randomized trees over five stratified folds of the training rows, all fitted together."""
     train, _, cols = _fuzzy_parts(Workspace(spark, base_dir))
-    scores = models.cross_validate(models.stacked_ensemble(cols, LABEL, SEED), [], train, LABEL)
-    return spark.createDataFrame([("stacked_ensemble", FOLDS, float(scores[0]))],
-                                 "pipeline string, folds int, mean_accuracy double")
+    blocks = materialize(pack_rows(train, "file_path", cols, LABEL, "fold"), "packed_rows")
+    score = model_search_ops.cross_validated(blocks, len(cols), [TreeSettings()], FOLDS, SEED)[0]
+    return spark.createDataFrame([("randomized_trees", FOLDS, float(score))], "pipeline string, folds int, mean_accuracy double")
 
 
 def _search(ws: Workspace, rounds: int, population: int):
+    """All candidates from best to worst, and all rows scored by the best one, which is fitted on all training rows."""
     train, test, cols = _fuzzy_parts(ws)
-    evaluated = models.model_search(train, cols, LABEL, rounds=rounds, population=population, seed=SEED)
-    best = max(evaluated, key=lambda c: c["cv_accuracy"])
-    fitted = models.build_candidate(best, cols, LABEL).fit(train)
-    holdout = models.accuracy(fitted.transform(test), LABEL)
-    return evaluated, best, fitted, holdout, test, cols
+    blocks = materialize(pack_rows(train, "file_path", cols, LABEL, "fold"), "packed_rows")
+    found = model_search_ops.search(blocks, len(cols), rounds, population, FOLDS, seed=SEED)
+    found.sort(key=lambda c: (-c[2], c[0], model_search_ops.settings_json(c[1])))
+    best = model_search_ops.fit_models(blocks, len(cols), [(found[0][1], NO_FOLD)], SEED)[0]
+    scored = model_search_ops.with_probability(train.unionByName(test), best, cols).withColumn("is_test", F.col("fold") < 0)
+    holdout = scored.where("is_test").agg(F.avg((F.col("predicted") == F.col(LABEL)).cast("int"))).first()[0]
+    return found, scored, holdout
 
 
 def model_search(spark: SparkSession, base_dir: str, rounds: int = 5, population: int = 50) -> DataFrame:
     """Every searched candidate with its cross-validated accuracy; the refitted best carries its holdout accuracy."""
-    evaluated, best, _, holdout, _, _ = _search(Workspace(spark, base_dir), rounds, population)
-    ranked = sorted(evaluated, key=lambda c: (-c["cv_accuracy"], c["round"], c["family"]))
-    rows = [(i + 1, c["round"], c["family"], models.settings_json(c["settings"]), float(c["cv_accuracy"]),
-             float(holdout) if c is best else None) for i, c in enumerate(ranked)]
-    return spark.createDataFrame(rows, "rank int, round int, family string, settings string, "
-                                       "cv_accuracy double, holdout_accuracy double")
-
-
-def fuzzy_feature_model_selection(spark: SparkSession, base_dir: str, rounds: int = 5,
-                                  population: int = 50) -> DataFrame:
-    """Expand the inputs into fuzzy degrees and a rule signal, search pipelines, and keep the best one."""
-    ws = Workspace(spark, base_dir)
-    evaluated, best, fitted, holdout, _, cols = _search(ws, rounds, population)
-    path = run_folder(spark, "best_pipeline")
-    fitted.write().overwrite().save(path)
-    return spark.createDataFrame(
-        [(best["family"], models.settings_json(best["settings"]), float(best["cv_accuracy"]), float(holdout),
-          len(evaluated), len(cols), path)],
-        "family string, settings string, cv_accuracy double, holdout_accuracy double, candidates int, "
-        "features int, saved_to string")
+    found, _, holdout = _search(Workspace(spark, base_dir), rounds, population)
+    rows = [(rank, number, type(settings).__name__.removesuffix("Settings").lower(), model_search_ops.settings_json(settings), float(score),
+             holdout if rank == 1 else None) for rank, (number, settings, score) in enumerate(found, 1)]
+    return spark.createDataFrame(rows, "rank int, round int, family string, settings string, cv_accuracy double, holdout_accuracy double")
+
+
+def fuzzy_feature_model_selection(spark: SparkSession, base_dir: str, rounds: int = 5, population: int = 50) -> DataFrame:
+    """Expand the inputs into fuzzy degrees and a rule signal, search models, and return each entity scored by the best one."""
+    found, scored, holdout = _search(Workspace(spark, base_dir), rounds, population)
+    _, settings, score = found[0]
+    return scored.select("file_path", F.col(LABEL).cast("int").alias(LABEL), "is_test", "probability", "predicted",
+                         F.lit(model_search_ops.settings_json(settings)).alias("settings"), F.lit(float(score)).alias("cv_accuracy"),
+                         F.lit(holdout).alias("holdout_accuracy"))
 
 
 def incoming_entities(ws: Workspace, inputs: Sequence[str]) -> DataFrame:
