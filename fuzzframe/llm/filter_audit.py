@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuzzframe.session import materialize
 from fuzzframe.sources.tables import read_table
 
 #: A: few words, B: few different words, C: many capitals, D: symbols, E: the text of an earlier document.
@@ -87,6 +88,7 @@ def document_masks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
                        F.col(text_col).cast("string").alias("text")).mapInArrow(mask, "doc_id long, part string, mask int, digest binary")
+    rows = materialize(rows, "text_masks")  # so that the texts are read once
     # The rows of a text meet only in this aggregation, which Spark begins before the shuffle; the join has one row a document.
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     repeated = F.col("first").isNull() & F.col("doc_id").isNotNull()
