@@ -1,4 +1,4 @@
-"""Conventional models on the entity table: logistic regression, forests, stacking, search, persistence.
+"""Conventional models on the entity table and on single observations: logistic regression, forests, stacking, search, persistence.
 
 Jobs with a holdout split the entities first.  Medians, scaling bounds, partitions
 and terms are then learned from the training rows alone and applied to both parts.
@@ -6,7 +6,7 @@ and terms are then learned from the training rows alone and applied to both part
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -17,11 +17,13 @@ from fuzzframe.functions.columns import ratio_or_zero
 from fuzzframe.operators import metrics, models, sugeno
 from fuzzframe.operators import model_search as model_search_ops
 from fuzzframe.operators.cleaning import fit_medians, impute, minmax_bounds, minmax_scale
-from fuzzframe.operators.sampling import fold_column, random_split, stratified_split
+from fuzzframe.operators.manifest import class_manifest
+from fuzzframe.operators.sampling import balanced_sample, fold_column, random_split, stratified_split
 from fuzzframe.operators.tree_ensembles import NO_FOLD, TreeSettings, grow_ensembles, pack_rows
 from fuzzframe.plans.features import feature_table
+from fuzzframe.plans.sugeno import train_by_adam
 from fuzzframe.plans.workspace import Workspace
-from fuzzframe.schema import LABEL, RANGE_FEATURE_INPUTS, SUGENO_ENTITY_INPUTS
+from fuzzframe.schema import CLASSES, LABEL, RANGE_FEATURE_INPUTS, SUGENO_ENTITY_INPUTS, SUGENO_OBS_INPUTS
 from fuzzframe.session import materialize, run_folder
 from fuzzframe.sources import csv_lines
 
@@ -34,13 +36,13 @@ INPUTS = SUGENO_ENTITY_INPUTS
 def selected_inputs(ws: Workspace) -> DataFrame:
     """Labelled repaired entities with the five inputs, min-max scaled over all entities."""
     cleaned = ws.model_table(INPUTS)
-    scaled = minmax_scale(cleaned.select("file_path", LABEL, *INPUTS), minmax_bounds(cleaned, INPUTS))
+    scaled = minmax_scale(cleaned, minmax_bounds(cleaned, INPUTS))
     return scaled.where(F.col(LABEL).isNotNull())
 
 
 def labelled_entities(ws: Workspace, inputs: Sequence[str]) -> DataFrame:
     """Labelled entities with their raw inputs."""
-    return ws.entities.where(F.col(LABEL).isNotNull()).select("file_path", LABEL, *inputs)
+    return ws.entity_columns(["file_path", LABEL, *inputs]).where(F.col(LABEL).isNotNull())
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -57,10 +59,15 @@ def scale_from_training(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return minmax_scale(rows, minmax_bounds(training_rows(rows), inputs))
 
 
+def split_rows(rows: DataFrame, key: str, inputs: Sequence[str]) -> DataFrame:
+    """Labelled ``rows`` with a stratified ``is_test`` flag and filled inputs; the split is written once."""
+    split = stratified_split(rows, LABEL, key, TEST_SHARE, SEED)
+    return fill_from_training(materialize(split, "model_inputs"), inputs)
+
+
 def split_entities(ws: Workspace) -> DataFrame:
-    """Labelled entities with a stratified ``is_test`` flag and filled inputs; the split is written once."""
-    split = stratified_split(labelled_entities(ws, INPUTS), LABEL, "file_path", TEST_SHARE, SEED)
-    return fill_from_training(materialize(split, "model_inputs"), INPUTS)
+    """Labelled entities, split and filled."""
+    return split_rows(labelled_entities(ws, INPUTS), "file_path", INPUTS)
 
 
 def split_inputs(ws: Workspace) -> DataFrame:
@@ -88,8 +95,8 @@ def _label_double(df: DataFrame) -> DataFrame:
     return df.withColumn(LABEL, F.col(LABEL).cast("double"))
 
 
-def _pipeline_lr(n_rows: int) -> Pipeline:
-    return Pipeline(stages=[models.assembler(INPUTS, "features"), models.logistic_regression(n_rows, LABEL)])
+def _pipeline_lr(n_rows: int, inputs: Sequence[str] = INPUTS) -> Pipeline:
+    return Pipeline(stages=[models.assembler(inputs, "features"), models.logistic_regression(n_rows, LABEL)])
 
 
 def logistic_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,8 +256,9 @@ def model_persist_reload(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_patient_model(ws: Workspace) -> PipelineModel:
     """The logistic regression of ``logistic_regression_fit`` as one model that takes raw entity means."""
-    prepare = models.filled_and_scaled(fit_medians(ws.entities, INPUTS), minmax_bounds(ws.entities, INPUTS))
-    rows = materialize(_label_double(labelled_entities(ws, INPUTS)), "lr_rows")
+    entities = ws.entity_columns(["file_path", LABEL, *INPUTS])
+    prepare = models.filled_and_scaled(fit_medians(entities, INPUTS), minmax_bounds(entities, INPUTS))
+    rows = _label_double(entities.where(F.col(LABEL).isNotNull()))
     assemble = models.assembler([f"scaled__{c}" for c in INPUTS], "features")
     return Pipeline(stages=[prepare, assemble, models.logistic_regression(rows.count(), LABEL)]).fit(rows)
 
@@ -267,10 +275,20 @@ def inbox_patient_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         "file_path", "n_rows", probability.alias("probability"), (probability > 0.5).cast("int").alias("predicted"))
 
 
-def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sugeno model, logistic regression and random forest ranked by accuracy on one stratified holdout."""
-    ws = Workspace(spark, base_dir)
-    filled = split_entities(ws)
+def _least_squares_weights(rows: DataFrame) -> Sequence[float]:
+    return sugeno.fit_least_squares(rows, sugeno.ENTITY_RULES, LABEL)[0]
+
+
+def _adam_weights(rows: DataFrame) -> Sequence[float]:
+    return train_by_adam(rows, sugeno.ENTITY_RULES, "file_path")[-1]
+
+
+def rank_models(filled: DataFrame, sugeno_weights: Callable[[DataFrame], Sequence[float]]) -> DataFrame:
+    """Sugeno model, logistic regression and random forest, fitted on the training rows and ranked by holdout accuracy.
+
+    ``filled`` has keys, labels, raw inputs without nulls, and ``is_test``;
+    ``sugeno_weights`` fits the rule weights from the activations of the training rows.
+    """
     data = _label_double(scale_from_training(filled, INPUTS))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     lr = _pipeline_lr(train.count()).fit(train)
@@ -278,8 +296,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     preds = [models.predictions(lr, test, ["file_path"], LABEL).withColumn("model", F.lit("logistic_regression")),
              models.predictions(rf, test, ["file_path"], LABEL).withColumn("model", F.lit("random_forest"))]
     sug = sugeno.prepare(filled, sugeno.fit_gaussian_terms(training_rows(filled), INPUTS), sugeno.ENTITY_RULES)
-    w, _ = sugeno.fit_least_squares(training_rows(sug), sugeno.ENTITY_RULES, LABEL)
-    score = sugeno.weighted_score(sugeno.ENTITY_RULES, w)
+    score = sugeno.weighted_score(sugeno.ENTITY_RULES, sugeno_weights(training_rows(sug)))
     preds.append(sug.where(F.col("is_test")).select(
         "file_path", F.col(LABEL).cast("int").alias(LABEL), score.alias("probability"),
         F.bround(score).cast("int").alias("predicted"), F.lit("sugeno").alias("model")))
@@ -294,5 +311,42 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     ordered = sorted(rows, key=lambda r: (-r["accuracy"], r["model"]))
     out = [(i + 1, r["model"], int(r["n_rows"]), r["accuracy"], r["precision"], r["tpr"], r["f1"], r["auc"])
            for i, r in enumerate(ordered)]
-    return spark.createDataFrame(out, "rank int, model string, n_test bigint, accuracy double, precision double, "
+    return filled.sparkSession.createDataFrame(out, "rank int, model string, n_test bigint, accuracy double, precision double, "
                                       "recall double, f1 double, auc double")
+
+
+def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sugeno model, logistic regression and random forest ranked by accuracy on one stratified holdout."""
+    return rank_models(split_entities(Workspace(spark, base_dir)), _least_squares_weights)
+
+
+def balanced_sample_model_comparison(spark: SparkSession, base_dir: str, k: int = 750, seed: int = SEED) -> DataFrame:
+    """Draw ``k`` files per class, train the three models on their entity means, and rank them by holdout accuracy.
+
+    The Sugeno model is trained by Adam.  If a class has fewer than ``k`` files, as many are drawn from each
+    class as the smallest has; ``files_per_class`` tells the number.
+    """
+    ws = Workspace(spark, base_dir)
+    manifest = class_manifest(ws.table("patient_files")).where(F.col("class_name").isin(CLASSES))
+    sizes = [r["count"] for r in manifest.groupBy("class_name").count().collect()]  # two classes
+    drawn = max(1, min([k, *sizes]))
+    sample = materialize(balanced_sample(manifest, "class_name", drawn, seed, classes=CLASSES), "sampled_files")
+    rows = ws.entities_of(sample, INPUTS).where(F.col(LABEL).isNotNull()).select("file_path", LABEL, *INPUTS)
+    return rank_models(split_rows(rows, "file_path", INPUTS), _adam_weights).withColumn("files_per_class", F.lit(drawn))
+
+
+def observation_baseline_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic regression and a random forest on single observations, compared on one stratified holdout."""
+    latest = Workspace(spark, base_dir).latest_plan.where(F.col(LABEL).isNotNull())
+    rows = materialize(latest.select("obs_id", F.col(LABEL).cast("int").alias(LABEL), *SUGENO_OBS_INPUTS), "observation_inputs")
+    scaled = scale_from_training(split_rows(rows, "obs_id", SUGENO_OBS_INPUTS), SUGENO_OBS_INPUTS)
+    data = materialize(_label_double(scaled), "scaled_observations")
+    train, test = training_rows(data), data.where(F.col("is_test"))
+    n_train = train.count()
+    forest = Pipeline(stages=[models.assembler(SUGENO_OBS_INPUTS, "features"), models.random_forest(LABEL)])
+    scored = [models.predictions(pipeline.fit(train), test, ["obs_id"], LABEL).withColumn("model", F.lit(name))
+              for name, pipeline in (("logistic_regression", _pipeline_lr(n_train, SUGENO_OBS_INPUTS)), ("random_forest", forest))]
+    counts = metrics.confusion_counts(scored[0].unionByName(scored[1]), LABEL, "predicted", ["model"])
+    return counts.select("model", F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_rows").alias("n_test"),
+                         (F.col("fn") + F.col("tp")).alias("n_test_positive"), "tn", "fp", "fn", "tp",
+                         ratio_or_zero(F.col("tn") + F.col("tp"), F.col("n_rows")).alias("accuracy"))

@@ -10,7 +10,8 @@ from fuzzframe.operators.sampling import balanced_sample
 from fuzzframe.operators.manifest import class_manifest
 from fuzzframe.operators.cleaning import drop_null_rows, fit_medians, impute
 from fuzzframe.plans.workspace import ENTITY_CTE, LATEST_CTE, Workspace, prepared_cte
-from fuzzframe.schema import CLASSES, LABEL, REQUIRED_OUTCOMES
+from fuzzframe.schema import CLASSES, LABEL, OUTCOMES, REQUIRED_OUTCOMES
+from fuzzframe.session import materialize
 
 ENTITY_SET = "entity"
 OBS_SET = "obs"
@@ -151,14 +152,13 @@ def rule_base_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def balanced_sample_rule_experiment(spark: SparkSession, base_dir: str, k: int = 225, seed: int = 42) -> DataFrame:
     """Sample k files per class, score their entity means with entity_2 and report the metrics.
 
-    The sample is taken from the manifest and applied to the entity table with
-    a semi join; medians are fitted on the sampled, outcome-complete entities.
+    The sample is taken from the manifest, and only its files are averaged;
+    medians are fitted on the sampled, outcome-complete entities.
     """
     ws = Workspace(spark, base_dir)
-    sample = balanced_sample(class_manifest(ws.table("patient_files")), "class_name", k, seed, classes=CLASSES)
-    ent = ws.entities.join(sample.select("file_path"), "file_path", "left_semi")
     terms, bases = _config(ws, ENTITY_SET, [FLAGSHIP_BASE])
-    kept = drop_null_rows(ent, REQUIRED_OUTCOMES)
+    sample = materialize(balanced_sample(class_manifest(ws.table("patient_files")), "class_name", k, seed, classes=CLASSES), "sampled_files")
+    kept = drop_null_rows(ws.entities_of(sample, [*OUTCOMES, *_inputs(terms)]), REQUIRED_OUTCOMES)
     prepared = impute(kept, fit_medians(kept, _inputs(terms)))
     scored = mamdani.score_table(prepared, terms, bases)
     return _compare(scored, ["file_path", LABEL], bases)

@@ -1,8 +1,7 @@
 """Shared, lazily built stages of the entity and observation workflows.
 
-A ``Workspace`` reads the export's tables once and builds each derived stage
-on first use: current observations, the entity table, outcome-complete
-entities, the fitted repair policy and the repaired table.  Stages that feed a
+A ``Workspace`` builds each derived stage on first use: current observations, the
+entity table or some of its columns, the fitted repair policy and the repaired table.  Stages that feed a
 fit and then a transform are written under the shared folder and read back,
 so the second pass neither recomputes the upstream shuffles nor depends on
 executors that may be gone.
@@ -44,19 +43,28 @@ class Workspace:
         return materialize(self.latest_plan, "chart_rows_latest")
 
     @cached_property
-    def entities(self) -> DataFrame:
-        """The entity table (one row per manifest file), written once and read back."""
-        return materialize(entity_means(self.latest_plan, self.table("patient_files")), "entity_means")
+    def entity_plan(self) -> DataFrame:
+        """The entity table, one row per manifest file (lazy): a job that reads it once scans and averages only what it selects."""
+        return entity_means(self.latest_plan, self.table("patient_files"))
 
     @cached_property
-    def outcome_entities(self) -> DataFrame:
-        """Entities with sirs, qsofa and the label present."""
-        return drop_null_rows(self.entities, REQUIRED_OUTCOMES)
+    def entities(self) -> DataFrame:
+        """The whole entity table, written once and read back."""
+        return materialize(self.entity_plan, "entity_means")
+
+    def entity_columns(self, columns: Sequence[str]) -> DataFrame:
+        """These columns of the entity table, written and read back, for jobs that pass over a few columns more than once."""
+        return materialize(self.entity_plan.select(*columns), "entity_columns")
+
+    def entities_of(self, files: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """The entity rows of some manifest ``files``, averaged from the observations of these files alone."""
+        rows = self.latest_plan.join(files.select("file_path"), "file_path", "left_semi")
+        return materialize(entity_means(rows, files, measures), "entities_of_files")
 
     def prepared_entities(self, inputs: Sequence[str]) -> DataFrame:
-        """Outcome-complete entities whose null inputs become the exact column median."""
-        medians = fit_medians(self.outcome_entities, inputs)
-        return impute(self.outcome_entities, medians)
+        """Entities with sirs, qsofa and the label present, whose null inputs become the exact column median."""
+        rows = drop_null_rows(self.entity_columns(["file_path", *REQUIRED_OUTCOMES, *inputs]), REQUIRED_OUTCOMES)
+        return impute(rows, fit_medians(rows, inputs))
 
     @cached_property
     def outcome_observations(self) -> DataFrame:
@@ -84,20 +92,14 @@ class Workspace:
         return self.repair.transform(self.entities)
 
     def model_table(self, inputs: Sequence[str]) -> DataFrame:
-        """The repaired table with the declared model inputs always present.
+        """Every entity's path, label and model inputs; null inputs become the exact column median.
 
-        A model names its inputs, so an input that the policy would drop (null
-        share above 0.4) is kept and its nulls become its exact median, like
-        every other kept measure.  Otherwise this is ``cleaned``.
+        A model names its inputs, so they stay whatever their null share.
         """
-        missing = [c for c in inputs if c in self.repair.dropped]
-        if not missing:
-            return self.cleaned
-        key = tuple(missing)
+        key = tuple(inputs)
         if key not in self._model_tables:
-            fills = {**self.repair.fills, **fit_medians(self.entities, missing)}
-            dropped = [c for c in self.repair.dropped if c not in missing]
-            self._model_tables[key] = impute(self.entities.drop(*dropped), fills)
+            rows = self.entity_columns(["file_path", LABEL, *inputs])
+            self._model_tables[key] = impute(rows, fit_medians(rows, inputs))
         return self._model_tables[key]
 
 

@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "fuzzframe",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         # Wide projections of many aliased columns make constraint inference
         # grow without bound; the filters it would infer are not needed here.
         .config("spark.sql.constraintPropagation.enabled", "false")

@@ -1,48 +1,71 @@
 """Entity means maintained while observations stream in.
 
 Observations arrive in any order, including late rows and re-deliveries that
-replace an earlier version of an ``obs_id``, also under another file.  Each
-micro-batch lands its rows, recomputes the means of the files it touched (those
-of every version of its observations), and writes them as that batch's update.
-The entity table is the newest update of every file, joined to the manifest so
-that files without observations keep an all-null row.
+replace an earlier version of an ``obs_id``, also under another file.  The stream
+keeps the current version of every ``obs_id`` as keyed state.  A newer version gives two
+changes: its own values are added to its file, those of the version that it replaces are taken from theirs.
+Each micro-batch sums its changes per file and writes these sums, so it reads
+only the state of the observations that it brings, never the earlier rows.  The entity table
+is the sum of all updates, joined to the manifest so that files without observations keep an all-null row.
+
+State lives in the session's state store.  ``build_session`` chooses the one that keeps it on disk;
+sessions made elsewhere should set ``spark.sql.streaming.stateStore.providerClass`` likewise for large tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fuzzframe.operators.observations import file_means, latest_observations
-from fuzzframe.schema import LABEL, MEASURES
+from fuzzframe.schema import LABEL, MEASURES, NUMERIC_COLUMNS
 from fuzzframe.sources.tables import class_from_path
-from fuzzframe.streaming.common import read_batches, run_available, write_batch
+from fuzzframe.streaming.common import run_available, write_batch
 
+_VERSION = "loaded_at string, file_path string, measured array<double>"
+_CHANGE = "file_path string, change int, measured array<double>"
 
-class EntityMeansUpdate:
-    """``foreachBatch`` handler writing landed rows and per-file updates under ``target``."""
 
-    def __init__(self, target: str, row_schema: str):
-        self.landing = f"{target}/landing"
-        self.updates = f"{target}/updates"
-        self.row_schema = row_schema
+def replace_version(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest version of one observation; tell what is taken away (-1) and what is added (1)."""
+    old = state.get if state.exists else None
+    newest = old
+    for rows in batches:
+        for version in zip(rows["loaded_at"], rows["file_path"], rows["measured"]):
+            if newest is None or version[0] > newest[0]:
+                newest = version
+    if newest is not old:
+        loaded_at, file_path, measured = newest
+        measured = [float(x) for x in measured]
+        state.update((loaded_at, file_path, measured))
+        changes = [(file_path, 1, measured)] + ([(old[1], -1, old[2])] if old else [])
+        yield pd.DataFrame(changes, columns=["file_path", "change", "measured"])
+
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, self.landing, batch_id)
-        landed = read_batches(spark, self.landing, self.row_schema, upto=batch_id)
-        versions = _all_versions(landed, landed.where(F.col("batch_id") == batch_id))
-        touched = versions.select("file_path").distinct()
-        rows = _all_versions(landed, landed.join(touched, "file_path", "left_semi")).drop("batch_id")
-        # A file that lost its last observation to another one keeps a row without values.
-        means = touched.join(file_means(latest_observations(rows)), "file_path", "left")
-        write_batch(means, self.updates, batch_id)
+def observation_changes(rows: DataFrame) -> DataFrame:
+    """The stream of changes to the current observations: ``file_path``, ``change`` and the values ``measured``, NaN or null if missing."""
+    values = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in NUMERIC_COLUMNS])
+    versions = rows.select("obs_id", F.col("loaded_at").cast("string").alias("loaded_at"), "file_path", values.alias("measured"))
+    return versions.groupBy("obs_id").applyInPandasWithState(
+        replace_version, _CHANGE, _VERSION, "append", GroupStateTimeout.NoTimeout)
 
 
-def _all_versions(landed: DataFrame, some: DataFrame) -> DataFrame:
-    """Every landed version of the observations in ``some``."""
-    wanted = some.select(F.col("obs_id").alias("_wanted")).distinct()
-    return landed.join(wanted, F.col("obs_id").eqNullSafe(F.col("_wanted")), "left_semi")
+class FileSums:
+    """``foreachBatch`` handler that writes the change of each file's row count, sums and value counts."""
+
+    def __init__(self, target: str):
+        self.updates = f"{target}/updates"
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        sums = [F.sum("change").alias("n_rows")]
+        for i, c in enumerate(NUMERIC_COLUMNS):
+            value = F.nanvl(F.col("measured")[i], F.lit(None).cast("double"))
+            sums += [F.sum(value * F.col("change")).alias(f"sum__{c}"),
+                     F.sum(F.when(value.isNotNull(), F.col("change"))).alias(f"n__{c}")]
+        write_batch(changes.groupBy("file_path").agg(*sums), self.updates, batch_id)
 
 
 def start_entity_stream(spark: SparkSession, source: str, row_schema: str, target: str,
@@ -51,19 +74,16 @@ def start_entity_stream(spark: SparkSession, source: str, row_schema: str, targe
     reader = spark.readStream.schema(row_schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(source)
-    return run_available(rows, EntityMeansUpdate(target, row_schema), f"{target}/_checkpoint")
+    return run_available(observation_changes(reader.parquet(source)), FileSums(target), f"{target}/_checkpoint")
 
 
 def entity_table(spark: SparkSession, target: str, manifest: DataFrame) -> DataFrame:
-    """The newest update of every file, in the entity table's layout."""
+    """The sum of all updates of every file, in the entity table's layout."""
     updates = spark.read.option("basePath", f"{target}/updates").parquet(f"{target}/updates")
-    newest = Window.partitionBy("file_path").orderBy(F.col("batch_id").desc())
-    current = (updates.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
-               .drop("_rn", "batch_id"))
+    means = [F.try_divide(F.sum(f"sum__{c}"), F.sum(f"n__{c}")).alias(c) for c in NUMERIC_COLUMNS]
+    current = updates.groupBy("file_path").agg(F.sum("n_rows").alias("n_rows"), *means)
     joined = manifest.select("file_path", "patient_id").join(current, "file_path", "left")
     return joined.select(
         "file_path", "patient_id", class_from_path("file_path").alias("class_name"),
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        *[F.col(c).cast("double").alias(c) for c in MEASURES],
-        F.bround(F.col("_label_mean")).cast("int").alias(LABEL))
+        *MEASURES, F.bround(F.col(LABEL)).cast("int").alias(LABEL))

@@ -232,3 +232,22 @@ def test_approximate_quartiles_keep_their_rank_error(spark, medium_dir):
         for share, value in ((0.5, medians[measure]), (0.25, boxes.loc[measure, "q1"]), (0.75, boxes.loc[measure, "q3"])):
             below, upto = np.searchsorted(x, value, "left"), np.searchsorted(x, value, "right")
             assert below - 0.01 * len(x) - 1 <= share * len(x) <= upto + 0.01 * len(x) + 1
+
+
+def test_models_on_single_observations_share_one_holdout(spark, small_dir):
+    pdf = models.observation_baseline_holdout(spark, small_dir).toPandas().set_index("model")
+    labels = Workspace(spark, small_dir).latest.where("sepsis_icd IS NOT NULL").toPandas()["sepsis_icd"]
+    assert set(pdf.index) == {"logistic_regression", "random_forest"}
+    assert (pdf.n_test == math.ceil(0.2 * len(labels))).all() and (pdf.n_train + pdf.n_test == len(labels)).all()
+    assert (pdf.fn + pdf.tp == pdf.n_test_positive).all() and (pdf.tn + pdf.fp + pdf.fn + pdf.tp == pdf.n_test).all()
+    assert (abs(pdf.n_test_positive - 0.2 * labels.sum()) <= 1).all()
+    assert pdf.accuracy["logistic_regression"] > max(labels.mean(), 1 - labels.mean())
+
+
+def test_models_are_compared_on_equally_many_files_per_class(spark, small_dir):
+    board = models.balanced_sample_model_comparison(spark, small_dir, k=30).toPandas()
+    assert list(board["rank"]) == [1, 2, 3] and list(board.accuracy) == sorted(board.accuracy, reverse=True)
+    assert set(board.files_per_class) == {30} and board.n_test.nunique() == 1 and board.n_test[0] <= 12
+    everything = models.balanced_sample_model_comparison(spark, small_dir).toPandas()
+    files = Workspace(spark, small_dir).entities.groupBy("class_name").count().toPandas()
+    assert set(everything.files_per_class) == {files["count"].min()}

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fuzzframe.operators import mamdani, profiling, sugeno
+from fuzzframe.plans import profiles, sampling
 from fuzzframe.plans.workspace import Workspace
 from fuzzframe.schema import ENTITY_RULE_INPUTS, LABEL, MEASURES, SUGENO_ENTITY_INPUTS
 
@@ -55,3 +56,9 @@ def test_correlation_shuffles_partial_aggregates_only(spark, small_dir):
     # One aggregation serves both orientations of every pair, and it is partial before its shuffle.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_regr_sxy" in plan
+
+
+def test_jobs_on_a_few_entity_columns_read_only_these(spark, small_dir):
+    counts, keys = profiles.class_counts(spark, small_dir), sampling.shuffled_positions(spark, small_dir)
+    assert "sepsis_icd" in _plan(counts) and "heart_rate" not in _plan(counts)
+    assert counts.count() == 3 and "chart_rows" not in _plan(keys)
