@@ -64,3 +64,10 @@ def hours_between(earlier: str, later: str) -> Column:
     gap = F.col(later) - F.col(earlier)
     day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
     return day * 24 + hour + minute / 60 + second.cast("double") / 3600
+
+
+def micros(time: str) -> Column:
+    """Microseconds since 1970 on the clock that the timestamp column shows, whatever the session's time zone."""
+    gap = F.col(time).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return ((day.cast("bigint") * 24 + hour) * 60 + minute) * 60_000_000 + (second * 1_000_000).cast("bigint")

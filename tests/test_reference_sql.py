@@ -87,6 +87,8 @@ OVER_TIME = [
     (observations.alert_lead_time, observations.ALERT_LEAD_TIME_SQL, ["file_path"]),
     (observations.late_arrival_profile, observations.LATE_ARRIVAL_PROFILE_SQL, ["file_path", "month"]),
     (observations.entity_measure_drift, observations.ENTITY_MEASURE_DRIFT_SQL, ["measure", "month"]),
+    (observations.charting_fault_repair, observations.CHARTING_FAULT_REPAIR_SQL, ["file_path", "measure"]),
+    (observations.early_warning_windows, observations.EARLY_WARNING_WINDOWS_SQL, ["obs_id"]),
     (rules.rule_contribution_report, rules.RULE_CONTRIBUTION_REPORT_SQL, ["rule_base", "rule_no"]),
     (rules.rule_base_threshold_sweep, rules.RULE_BASE_THRESHOLD_SWEEP_SQL, ["rule_base", "step"]),
 ]
