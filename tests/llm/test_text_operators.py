@@ -122,6 +122,13 @@ def test_longer_lines_may_differ_by_more_words(spark):
     assert sum(distance(lines[n], lines[near[n][0]]) > 1 for n in range(60) if n not in left) > 5
 
 
+def test_a_line_may_be_close_to_another_than_the_earliest(spark):
+    words = prose(60, 14).split()
+    edits = [words, ["x", *words[1:]], ["x", *words[1:12], "y", words[13]], ["x", *words[1:12], "y", "z"]]
+    left = line_dedup.remove_repeated_lines(table(spark, [f"{prose(61 + n, 4)}\n{' '.join(w)}" for n, w in enumerate(edits)])).collect()
+    assert sorted(r.doc_id for r in left if "\n" in r.text) == [0]
+
+
 def test_close_lines_share_a_key():
     draw, met = random.Random(6), {True: [], False: []}
     for _ in range(3000):
