@@ -143,7 +143,7 @@ def test_close_lines_share_a_key():
             continue
         keys, owner = line_dedup.line_keys(np.array(a + b, np.uint64), np.array([len(a), len(b)]))
         met[min(len(a), len(b)) < 16].append(bool(set(keys[owner == 0]) & set(keys[owner == 1])))
-    assert all(met[True]) and np.mean(met[False]) > 0.93
+    assert all(met[True]) and all(met[False])
 
 
 def test_near_duplicates_match_brute_force(spark):
