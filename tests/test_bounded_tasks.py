@@ -23,3 +23,13 @@ def test_current_observations_are_sorted_in_small_tasks(spark, small_dir, monkey
     chart = Workspace(spark, small_dir).table("chart_rows")
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     assert latest_observations(chart).rdd.getNumPartitions() >= chart.count() / 100
+
+
+def test_long_files_are_filled_in_small_tasks(spark, monkeypatch):
+    rows = spark.range(3000).select("id", F.lit("a").alias("file"), F.timestamp_seconds(F.col("id") * 600).alias("time"),
+                                    F.when(F.col("id") % 50 == 0, F.col("id").cast("double")).alias("x"))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    filled = carry_forward(rows, "file", "time", ["id"], ["x"], rows_per_range=100)
+    sizes = filled.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 1000
+    assert filled.where("x <> id - id % 50 or x is null").count() == 0
