@@ -103,10 +103,12 @@ def early_warning_windows(spark: SparkSession, base_dir: str) -> DataFrame:
                                           F.max("chart_time").alias("last_time"))
     soon = F.col("chart_time") + F.expr(f"INTERVAL '{WARNING_HOURS}' HOUR")
     label = F.when(F.col("onset") <= soon, 1).when(F.col("last_time") >= soon, 0)
-    windows = trailing_stats(rows.drop(LABEL), "file_path", "chart_time", SUGENO_OBS_INPUTS, WINDOW_HOURS)
-    before_onset = windows.join(stays, "file_path").where(F.col("onset").isNull() | (F.col("chart_time") < F.col("onset")))
+    # Windows only look back, so rows from the onset on can go first.
+    before_onset = materialize(rows.join(stays, "file_path").where(F.col("onset").isNull() | (F.col("chart_time") < F.col("onset"))).select(
+        "obs_id", "file_path", "chart_time", *SUGENO_OBS_INPUTS, label.alias("label")), "observations_before_onset")
+    windows = trailing_stats(before_onset, "file_path", "chart_time", SUGENO_OBS_INPUTS, WINDOW_HOURS)
     stats = [f"{c}_{name}" for c in SUGENO_OBS_INPUTS for name in ("mean", "min", "max")]
-    return materialize(before_onset.select("obs_id", "file_path", "chart_time", "n_window", *stats, label.alias("label")), "early_warning_windows")
+    return materialize(windows.select("obs_id", "file_path", "chart_time", "n_window", *stats, "label"), "early_warning_windows")
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns.

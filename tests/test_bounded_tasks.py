@@ -19,6 +19,19 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_trailing_windows_grow_row_by_row(spark):
+    start = datetime.datetime(2020, 1, 1)
+    rows = [(n, "a", start + datetime.timedelta(hours=5 * n // 3), None if n % 4 == 0 else float(n * 7 % 10)) for n in range(60)]
+    got = trailing_stats(spark.createDataFrame(rows, "id int, file string, time timestamp, x double"), "file", "time", ["x"])
+    for r in got.collect():
+        near = [x for _, _, t, x in rows if r.time - datetime.timedelta(hours=24) < t <= r.time]
+        known = [x for x in near if x is not None]
+        assert r.n_window == len(near) and (r.x_min, r.x_max) == ((min(known), max(known)) if known else (None, None))
+        assert (r.x_mean is None) if not known else abs(r.x_mean - sum(known) / len(known)) < 1e-9
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]*),", plan_of(got))
+    assert frames and all(lower.startswith("unboundedpreceding") for lower in frames)
+
+
 def test_current_observations_are_sorted_in_small_tasks(spark, small_dir, monkeypatch):
     chart = Workspace(spark, small_dir).table("chart_rows")
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
