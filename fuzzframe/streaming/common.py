@@ -35,9 +35,9 @@ def read_batches(spark: SparkSession, table: str, schema: str, upto: int | None
     return df
 
 
-def run_available(stream_df: DataFrame, handler, checkpoint: str, max_files: int | None = None):
+def run_available(stream_df: DataFrame, handler, checkpoint: str, output_mode: str = "append"):
     """Process everything available now through ``handler(batch_df, batch_id)`` and stop."""
-    query = (stream_df.writeStream.foreachBatch(handler)
+    query = (stream_df.writeStream.foreachBatch(handler).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -46,3 +46,7 @@ def test_long_files_are_filled_in_small_tasks(spark, monkeypatch):
     sizes = filled.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in sizes) < 1000
     assert filled.where("x <> id - id % 50 or x is null").count() == 0
+
+
+def test_streamed_versions_are_compared_without_python(spark, small_dir):
+    assert not re.search("Pandas|Python", plan_of(observation_changes(Workspace(spark, small_dir).table("chart_rows"))))
