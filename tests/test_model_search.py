@@ -67,6 +67,23 @@ def test_trees_match_a_version_that_grows_them_node_by_node(blocks, rows):
             assert len(tree.feature) > 10 and tree.rows[tree.feature == te.LEAF].min() >= 7 and tree.rows[tree.feature != te.LEAF].min() >= 15
 
 
+def test_few_figures_and_models_are_held_at_once(blocks, monkeypatch):
+    candidates = [te.TreeSettings(trees=3, max_depth=4), ms.RidgeSettings(1e-3), te.TreeSettings(trees=2, max_depth=3)]
+    together = ms.cross_validated(blocks, 4, candidates, 5, 1)
+    sizes, aggregate = [], te._aggregate
+
+    def count(*arguments):
+        found = aggregate(*arguments)
+        sizes.append(sum(map(len, found.values())))
+        return found
+
+    monkeypatch.setattr(te, "_aggregate", count)
+    monkeypatch.setattr(te, "FIGURES_AT_ONCE", 10)
+    monkeypatch.setattr(ms, "NODES_AT_ONCE", 200)
+    assert ms.cross_validated(blocks, 4, candidates, 5, 1) == together
+    assert max(sizes) < 10 + 2 ** 4
+
+
 def _depth(tree, node):
     depth = 0
     while node:
