@@ -129,6 +129,11 @@ def test_a_line_may_be_close_to_another_than_the_earliest(spark):
     assert sorted(r.doc_id for r in left if "\n" in r.text) == [0]
 
 
+def test_a_line_that_repeats_its_own_words_stays(spark):
+    texts = [f"{prose(70, 4)}\n{prose(71, 5)} {prose(72, 3)} {prose(71, 5)}", " ".join(["again"] * 20), f"{prose(73, 5)} " * 4]
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()} == dict(enumerate(texts))
+
+
 def test_close_lines_share_a_key():
     draw, met = random.Random(6), {True: [], False: []}
     for _ in range(3000):
