@@ -48,5 +48,13 @@ def test_long_files_are_filled_in_small_tasks(spark, monkeypatch):
     assert filled.where("x <> id - id % 50 or x is null").count() == 0
 
 
+def test_fits_of_many_passes_use_all_cores(spark, monkeypatch):
+    rows = session.materialize(spark.range(3000).coalesce(1), "few_bytes")
+    assert session.over_all_cores(rows, 3000, "id").rdd.getNumPartitions() == rows.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(session, "MANY_ROWS", 1000)
+    sizes = session.over_all_cores(rows, 3000, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(r["count"] for r in sizes) < 1000
+
+
 def test_streamed_versions_are_compared_without_python(spark, small_dir):
     assert not re.search("Pandas|Python", plan_of(observation_changes(Workspace(spark, small_dir).table("chart_rows"))))
