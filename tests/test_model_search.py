@@ -67,6 +67,18 @@ def test_trees_match_a_version_that_grows_them_node_by_node(blocks, rows):
             assert len(tree.feature) > 10 and tree.rows[tree.feature == te.LEAF].min() >= 7 and tree.rows[tree.feature != te.LEAF].min() >= 15
 
 
+def test_saved_trees_come_back_whole(spark, blocks, tmp_path, monkeypatch):
+    monkeypatch.setattr(te, "TREES_PER_WRITE", 2)
+    trees = te.grow_ensembles(blocks, 4, [(te.TreeSettings(trees=5, max_depth=4), 1)], seed=9)[0]
+    te.save_trees(spark, trees, str(tmp_path / "trees"))
+    loaded = te.load_trees(spark, str(tmp_path / "trees"))
+    assert len(loaded) == 5
+    for tree, other in zip(trees, loaded):
+        assert (tree.settings, tree.held_out, tree.number) == (other.settings, other.held_out, other.number)
+        for name in te.TREE_ARRAYS:
+            np.testing.assert_array_equal(getattr(tree, name), getattr(other, name))
+
+
 def test_few_figures_and_models_are_held_at_once(blocks, monkeypatch):
     candidates = [te.TreeSettings(trees=3, max_depth=4), ms.RidgeSettings(1e-3), te.TreeSettings(trees=2, max_depth=3)]
     together = ms.cross_validated(blocks, 4, candidates, 5, 1)
