@@ -134,6 +134,20 @@ def test_a_line_that_repeats_its_own_words_stays(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()} == dict(enumerate(texts))
 
 
+def test_lines_with_a_common_passage_seldom_meet(spark, monkeypatch):
+    passage, write, met = prose(80, 20), line_dedup.materialize, {}
+
+    def count(df, job, *more, **options):
+        written = write(df, job, *more, **options)
+        met[job] = written.count()
+        return written
+
+    monkeypatch.setattr(line_dedup, "materialize", count)
+    texts = [f"{prose(100 + n, 40)} {passage}" for n in range(60)] + [f"{prose(200 + n, 30)} {'to and ' * 60}" for n in range(60)]
+    assert line_dedup.remove_repeated_lines(table(spark, texts)).count() == 120
+    assert met["lines_by_key"] < 300
+
+
 def test_close_lines_share_a_key():
     draw, met = random.Random(6), {True: [], False: []}
     for _ in range(3000):
