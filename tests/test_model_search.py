@@ -67,6 +67,15 @@ def test_trees_match_a_version_that_grows_them_node_by_node(blocks, rows):
             assert len(tree.feature) > 10 and tree.rows[tree.feature == te.LEAF].min() >= 7 and tree.rows[tree.feature != te.LEAF].min() >= 15
 
 
+def test_the_figures_of_many_nodes_travel_as_one_row(rows):
+    x, y, fold = rows
+    tree = te.new_tree(te.TreeSettings(feature_share=0.5), 2, 0)
+    ((number, part, places, figures),) = te._Level({0: tree}, {0: np.array([0])}, 4, 9).figures(0, x, y, fold)
+    own = x[fold != 2][:, te.drawn_features(tree, np.array([0]), 4, 9)[0]]
+    assert (number, part, np.frombuffer(places, np.int32).tolist()) == (0, 0, [0])
+    assert np.frombuffer(figures).reshape(-1, 2).tolist() == np.column_stack([own.min(axis=0), own.max(axis=0)]).tolist()
+
+
 def test_saved_trees_come_back_whole(spark, blocks, tmp_path, monkeypatch):
     monkeypatch.setattr(te, "TREES_PER_WRITE", 2)
     trees = te.grow_ensembles(blocks, 4, [(te.TreeSettings(trees=5, max_depth=4), 1)], seed=9)[0]
