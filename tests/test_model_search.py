@@ -76,6 +76,19 @@ def test_the_figures_of_many_nodes_travel_as_one_row(rows):
     assert np.frombuffer(figures).reshape(-1, 2).tolist() == np.column_stack([own.min(axis=0), own.max(axis=0)]).tolist()
 
 
+def test_trees_that_differ_only_in_depth_grow_once(blocks, monkeypatch):
+    wanted = [(te.TreeSettings(trees=n, max_depth=depth), 1) for n, depth in ((2, 3), (3, 6), (1, 1))]
+    alone = [te.grow_ensembles(blocks, 4, [one], seed=9)[0] for one in wanted]
+    made, new_tree = [], te.new_tree
+    monkeypatch.setattr(te, "new_tree", lambda *key: made.append(key) or new_tree(*key))
+    for trees, others, (settings, _) in zip(te.grow_ensembles(blocks, 4, wanted, seed=9), alone, wanted, strict=True):
+        for tree, other in zip(trees, others, strict=True):
+            assert tree.settings == settings
+            for name in te.TREE_ARRAYS:
+                np.testing.assert_array_equal(getattr(tree, name), getattr(other, name))
+    assert len(made) == 3
+
+
 def test_saved_trees_come_back_whole(spark, blocks, tmp_path, monkeypatch):
     monkeypatch.setattr(te, "TREES_PER_WRITE", 2)
     trees = te.grow_ensembles(blocks, 4, [(te.TreeSettings(trees=5, max_depth=4), 1)], seed=9)[0]
