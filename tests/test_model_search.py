@@ -89,6 +89,19 @@ def test_trees_that_differ_only_in_depth_grow_once(blocks, monkeypatch):
     assert len(made) == 3
 
 
+def test_the_same_settings_are_judged_once(monkeypatch):
+    judged = []
+
+    def judge(blocks, features, candidates, folds, seed):
+        judged.extend(candidates)
+        return [len(ms.settings_json(c)) / 200 for c in candidates]
+
+    monkeypatch.setattr(ms, "cross_validated", judge)
+    found = ms.search(None, 4)
+    assert len(found) == 250 and len(judged) == len(set(judged)) == len({c for _, c, _ in found}) < 250
+    assert all(score == len(ms.settings_json(c)) / 200 for _, c, score in found)
+
+
 def test_saved_trees_come_back_whole(spark, blocks, tmp_path, monkeypatch):
     monkeypatch.setattr(te, "TREES_PER_WRITE", 2)
     trees = te.grow_ensembles(blocks, 4, [(te.TreeSettings(trees=5, max_depth=4), 1)], seed=9)[0]
