@@ -6,11 +6,13 @@ import hashlib
 import random
 import uuid
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fuzzframe import session
 from fuzzframe.llm import line_dedup, ngram_join, packing, quality, spot_signatures, token_files
 from fuzzframe.llm.range_coder import MAX_ID, decode_block, encode_block
 from fuzzframe.llm.text_pieces import TokenIds, tokenizer_path
@@ -148,6 +150,22 @@ def test_lines_with_a_common_passage_seldom_meet(spark, monkeypatch):
     assert met["lines_by_key"] < 300
 
 
+def test_tables_with_words_do_not_stay(spark, monkeypatch):
+    folder = f"{shared_dir(spark)}/{uuid.uuid4().hex}"
+    monkeypatch.setattr(session, "run_folder", lambda spark, job: session._made.append(f"{folder}/{job}/{uuid.uuid4().hex}") or session._made[-1])
+    left = line_dedup.remove_repeated_lines(table(spark, [prose(90, 20), f"{prose(90, 20)} more", prose(91, 20)]))
+    assert {job.name for job in Path(folder).iterdir() if any(job.iterdir())} <= {"lines", "edited_lines", "repeated_lines"}
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+
+
+def test_lines_are_read_as_their_words():
+    lines = ["", " ", " a", "a ", "a  b", "a b", "\x1c x\u3000y", "a\tb", "a\xa0b", "\u200bq", "\U0001d4b3 é", "a\rb", prose(92, 90_000), "b a"]
+    found = list(line_dedup.read_lines(lines))
+    assert [len(words) for _, words in found] == [len(line.split()) for line in lines]
+    assert [key for key, _ in found] == [key for key, _ in line_dedup.read_lines([" ".join(line.split()) for line in lines])]
+    assert found[5][1] == found[13][1][::-1] and found[5][0] != found[13][0]
+
+
 def test_close_lines_share_a_key():
     draw, met = random.Random(6), {True: [], False: []}
     for _ in range(3000):
